@@ -164,13 +164,13 @@ def crime_indicator_correlation(rates: DataFrame, indicator_readings: DataFrame)
     """Pearson correlation of each indicator with the 2011 crime rate across municipalities."""
     x = rates.where(F.col("year") == CENSUS_YEAR).select(
         F.col("mun_code").alias("__mun"), F.col("rate_per_1000").alias("__x"))
-    readings = indicator_readings.withColumn("__ind", fold_key("indicator"))
-    names = readings.groupBy("__ind").agg(F.min("indicator").alias("indicator"))
-    y = (readings.groupBy("__ind", F.col("mun_code").alias("__mun"))
-         .agg(F.avg("value").alias("__y")))
-    pairs = y.join(x, "__mun", "left").join(names, "__ind")
+    y = (indicator_readings
+         .groupBy(fold_key("indicator").alias("__ind"), F.col("mun_code").alias("__mun"))
+         .agg(F.avg("value").alias("__y"), F.min("indicator").alias("__spelling")))
+    pairs = y.join(x, "__mun", "left")
     both = F.col("__x").isNotNull() & F.col("__y").isNotNull()
-    stats = pairs.groupBy("__ind", "indicator").agg(
+    stats = pairs.groupBy("__ind").agg(
+        F.min("__spelling").alias("indicator"),
         F.count(F.when(both, 1)).alias("municipalities"),
         F.corr("__x", "__y").alias("__r"),
         F.var_pop(F.when(both, F.col("__x"))).alias("__vx"),

@@ -42,7 +42,7 @@ from regiostat.schemas import (
     FOREIGN_KEYS, PRIMARY_KEYS, WAREHOUSE_INPUTS, WAREHOUSE_SCHEMAS, text_columns,
     warehouse_width,
 )
-from regiostat.session import warehouse_root
+from regiostat.session import materialize, warehouse_root
 from regiostat.sources.tables import Inputs
 
 #: Tables of a load, in the order the steps build them.
@@ -59,18 +59,36 @@ class Warehouse:
 
     ``source`` returns a table when it already exists (for example written
     by an earlier step), so a resumed load reads it instead of rebuilding it.
+
+    Staging tables and dimensions are built from the fixed-size reference
+    tables (geography, catalogs, staffing), so they stay small whatever the
+    volume of parcels.  With ``stage`` each of them is written once to the
+    checkpoint folder and read back: that cuts its lineage, so every table
+    and report built from this instance reads the same rows (and the same
+    keys) instead of recomputing them.  Facts are never staged.
     """
 
-    def __init__(self, inputs: Inputs, source: Callable[[str], DataFrame | None] | None = None):
+    #: Small tables written once per instance and shared by everything built from it.
+    STAGED = frozenset({"population_long", "geography", "dim_year", "dim_crime", "dim_indicator",
+                        "dim_municipality", "dim_parish", "dim_post", "dim_land_class"})
+
+    def __init__(self, inputs: Inputs, source: Callable[[str], DataFrame | None] | None = None,
+                 stage: bool = True):
         self.inputs = inputs
         self._source = source or (lambda name: None)
+        self._stage = stage
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         existing = self._source(name)
-        return existing if existing is not None else build()
+        if existing is not None:
+            return existing
+        df = build()
+        if self._stage and name in self.STAGED:
+            df = materialize(df, name)
+        return df
 
     @cached_property
     def population_long(self) -> DataFrame:
