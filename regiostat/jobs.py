@@ -18,84 +18,85 @@ from regiostat.streaming import parcels as parcels_stream
 from regiostat.streaming import upsert
 
 
-def _warehouse(spark: SparkSession, base_dir: str) -> Warehouse:
-    return Warehouse(Inputs(spark, base_dir))
+def _warehouse(spark: SparkSession, base_dir: str, *needs: str) -> Warehouse:
+    """A warehouse over ``base_dir`` with the tables ``needs`` depend on built."""
+    return Warehouse(Inputs(spark, base_dir)).prepare(*needs)
 
 
 # --- staging -----------------------------------------------------------------
 
 def population_long(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parish populations with repaired codes, one row per year (2011, 2030, 2040)."""
-    return _warehouse(spark, base_dir).population_long
+    return _warehouse(spark, base_dir, "population_long").population_long
 
 
 def crime_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
     """Crime rows with each crime code replaced by its type's description."""
-    return _warehouse(spark, base_dir).crime_labelled
+    return _warehouse(spark, base_dir, "crime_labelled").crime_labelled
 
 
 def geography(spark: SparkSession, base_dir: str) -> DataFrame:
     """Districts, municipalities and parishes with parish areas."""
-    return _warehouse(spark, base_dir).geography
+    return _warehouse(spark, base_dir, "geography").geography
 
 
 # --- dimensions --------------------------------------------------------------
 
 def dim_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year dimension: crime years plus the forecast years."""
-    return _warehouse(spark, base_dir).dim_year
+    return _warehouse(spark, base_dir, "dim_year").dim_year
 
 
 def dim_crime(spark: SparkSession, base_dir: str) -> DataFrame:
     """Crime type dimension, one member per catalog row."""
-    return _warehouse(spark, base_dir).dim_crime
+    return _warehouse(spark, base_dir, "dim_crime").dim_crime
 
 
 def dim_indicator(spark: SparkSession, base_dir: str) -> DataFrame:
     """Socioeconomic indicator dimension, one member per catalog row."""
-    return _warehouse(spark, base_dir).dim_indicator
+    return _warehouse(spark, base_dir, "dim_indicator").dim_indicator
 
 
 def dim_municipality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Municipality dimension with summed parish areas and the unknown member."""
-    return _warehouse(spark, base_dir).dim_municipality
+    return _warehouse(spark, base_dir, "dim_municipality").dim_municipality
 
 
 def dim_parish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parish dimension linked to the municipality dimension."""
-    return _warehouse(spark, base_dir).dim_parish
+    return _warehouse(spark, base_dir, "dim_parish").dim_parish
 
 
 def dim_post(spark: SparkSession, base_dir: str) -> DataFrame:
     """Police post dimension, one member per staffing row."""
-    return _warehouse(spark, base_dir).dim_post
+    return _warehouse(spark, base_dir, "dim_post").dim_post
 
 
 def dim_land_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land-use class dimension from the distinct parcel classes."""
-    return _warehouse(spark, base_dir).dim_land_class
+    return _warehouse(spark, base_dir, "dim_land_class").dim_land_class
 
 
 # --- facts -------------------------------------------------------------------
 
 def fact_land_use(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parcel km2 per parish, land-use class and year key."""
-    return _warehouse(spark, base_dir).fact_land_use
+    return _warehouse(spark, base_dir, "fact_land_use").fact_land_use
 
 
 def fact_crime(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mainland crime rows keyed by crime type, municipality and year."""
-    return _warehouse(spark, base_dir).fact_crime
+    return _warehouse(spark, base_dir, "fact_crime").fact_crime
 
 
 def fact_demography(spark: SparkSession, base_dir: str) -> DataFrame:
     """2011 indicator values keyed by indicator, municipality and year."""
-    return _warehouse(spark, base_dir).fact_demography
+    return _warehouse(spark, base_dir, "fact_demography").fact_demography
 
 
 def fact_security(spark: SparkSession, base_dir: str) -> DataFrame:
     """Population, density and police per 1,000 inhabitants per parish, post and year."""
-    return _warehouse(spark, base_dir).fact_security
+    return _warehouse(spark, base_dir, "fact_security").fact_security
 
 
 # --- warehouse load ----------------------------------------------------------
@@ -112,6 +113,9 @@ def build_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- crime reports -----------------------------------------------------------
 
+_RATE_NEEDS = ("fact_crime", "dim_municipality", "dim_year", "population_long")
+
+
 def _rates(w: Warehouse) -> DataFrame:
     return crime.crime_rate_per_1000(w.fact_crime, w.dim_municipality, w.dim_year,
                                      w.population_long)
@@ -119,29 +123,29 @@ def _rates(w: Warehouse) -> DataFrame:
 
 def crime_rate_per_1000(spark: SparkSession, base_dir: str) -> DataFrame:
     """Crime events per 1,000 inhabitants (2011 census) per municipality and year."""
-    return _rates(_warehouse(spark, base_dir))
+    return _rates(_warehouse(spark, base_dir, *_RATE_NEEDS))
 
 
 def top_municipalities_by_crime_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten mainland municipalities with the highest crime rate in each year."""
-    return crime.top_municipalities_by_crime_rate(_rates(_warehouse(spark, base_dir)))
+    return crime.top_municipalities_by_crime_rate(_rates(_warehouse(spark, base_dir, *_RATE_NEEDS)))
 
 
 def crime_trend_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly events per municipality and crime class, with the change from the year before."""
-    w = _warehouse(spark, base_dir)
+    w = _warehouse(spark, base_dir, "fact_crime", "dim_crime")
     return crime.crime_trend_yoy(w.fact_crime, w.dim_crime, w.dim_municipality, w.dim_year)
 
 
 def district_crime_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mainland events by year per municipality, per district and overall."""
-    w = _warehouse(spark, base_dir)
+    w = _warehouse(spark, base_dir, "fact_crime")
     return crime.district_crime_rollup(w.fact_crime, w.dim_municipality, w.dim_year)
 
 
 def crime_class_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each crime class's share of a district's yearly mainland events."""
-    w = _warehouse(spark, base_dir)
+    w = _warehouse(spark, base_dir, "fact_crime")
     return crime.crime_class_share(w.fact_crime, w.dim_crime, w.dim_municipality, w.dim_year)
 
 
@@ -169,7 +173,7 @@ def crime_series_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def crime_indicator_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Correlation of each socioeconomic indicator with the 2011 crime rate."""
-    w = _warehouse(spark, base_dir)
+    w = _warehouse(spark, base_dir, *_RATE_NEEDS)
     return crime.crime_indicator_correlation(_rates(w), w.inputs.indicator_readings)
 
 
@@ -182,24 +186,25 @@ def population_code_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parish_density_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parishes ranked within their municipality by 2011 density."""
-    w = _warehouse(spark, base_dir)
+    w = _warehouse(spark, base_dir, "population_long")
     return population.parish_density_ranking(w.population_long, w.inputs.parish_areas)
 
 
 def parishes_without_post(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parishes with population that no police post serves."""
-    w = _warehouse(spark, base_dir)
+    w = _warehouse(spark, base_dir, "population_long")
     return population.parishes_without_post(w.population_long, w.inputs.police_staffing)
 
 
 def population_forecast_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Municipal 2011 population, forecasts and their percentage change."""
-    return population.population_forecast_change(_warehouse(spark, base_dir).population_long)
+    return population.population_forecast_change(
+        _warehouse(spark, base_dir, "population_long").population_long)
 
 
 def area_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each municipality's 'Area' reading against its summed rounded parish areas."""
-    w = _warehouse(spark, base_dir)
+    w = _warehouse(spark, base_dir, "population_long")
     return population.area_consistency_check(w.inputs.indicator_readings, w.population_long,
                                              w.inputs.parish_areas)
 
@@ -221,13 +226,13 @@ def post_service_areas(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def police_coverage_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
     """Officers per 1,000 inhabitants by district and year, each post once."""
-    w = _warehouse(spark, base_dir)
+    w = _warehouse(spark, base_dir, "population_long")
     return police.police_coverage_by_district(w.population_long, w.inputs.police_staffing)
 
 
 def security_by_municipality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Municipal population, density and officers per 1,000 inhabitants by year."""
-    w = _warehouse(spark, base_dir)
+    w = _warehouse(spark, base_dir, "population_long")
     return police.security_by_municipality(w.population_long, w.inputs.parish_areas,
                                            w.inputs.police_staffing)
 
@@ -277,13 +282,13 @@ def submission_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantine_land_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parcels that cannot be loaded, each with the first reason why."""
-    w = _warehouse(spark, base_dir)
+    w = _warehouse(spark, base_dir, "population_long")
     return land.quarantine_land_parcels(w.inputs.land_parcels, w.population_long)
 
 
 def land_area_conservation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per survey year, parcel area against the area that reached the land-use fact."""
-    w = _warehouse(spark, base_dir)
+    w = _warehouse(spark, base_dir, "fact_land_use")
     return land.land_area_conservation(w.inputs.land_parcels, w.fact_land_use, w.dim_year)
 
 
@@ -306,17 +311,17 @@ def duplicate_input_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Null and repeated primary keys in each built dimension and fact."""
-    return quality.check_primary_keys(_warehouse(spark, base_dir))
+    return quality.check_primary_keys(_warehouse(spark, base_dir, *warehouse.TABLES))
 
 
 def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orphan and null foreign keys on the thirteen warehouse links."""
-    return quality.check_foreign_keys(_warehouse(spark, base_dir))
+    return quality.check_foreign_keys(_warehouse(spark, base_dir, *warehouse.TABLES))
 
 
 def check_lookup_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lookup values matching more than one dimension member."""
-    return quality.check_lookup_fanout(_warehouse(spark, base_dir))
+    return quality.check_lookup_fanout(_warehouse(spark, base_dir, "geography"))
 
 
 # --- sheets ------------------------------------------------------------------

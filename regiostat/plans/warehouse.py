@@ -28,7 +28,8 @@ import json
 import time
 import uuid
 from collections.abc import Callable
-from functools import cached_property
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -54,18 +55,81 @@ TABLES = (
 )
 
 
-class Warehouse:
-    """Lazily built warehouse tables over one set of inputs.
+#: Tables each table is built from (besides the raw inputs).
+DEPENDS: dict[str, tuple[str, ...]] = {
+    "population_long": (),
+    "crime_labelled": (),
+    "geography": ("population_long",),
+    "dim_year": (),
+    "dim_crime": (),
+    "dim_indicator": (),
+    "dim_municipality": ("geography",),
+    "dim_parish": ("geography", "dim_municipality"),
+    "dim_post": (),
+    "dim_land_class": (),
+    "fact_land_use": ("dim_parish", "dim_land_class", "dim_year"),
+    "fact_crime": ("crime_labelled", "dim_crime", "dim_municipality", "dim_year"),
+    "fact_demography": ("dim_indicator", "dim_municipality", "dim_year"),
+    "fact_security": ("population_long", "dim_parish", "dim_post", "dim_year"),
+}
+
+# Geography and the year dimension read the raw crime rows: labelling keeps
+# every row with its district and year, so the result is the same without
+# the catalog join.
+_BUILDERS: dict[str, Callable[["Warehouse"], DataFrame]] = {
+    "population_long": lambda w: staging.population_long(w.inputs.parish_population),
+    "crime_labelled": lambda w: staging.crime_labelled(w.inputs.crime_counts,
+                                                       w.inputs.crime_catalog),
+    "geography": lambda w: staging.geography(w.inputs.indicator_readings, w.inputs.crime_counts,
+                                             w.population_long, w.inputs.parish_areas),
+    "dim_year": lambda w: dims.dim_year(w.inputs.crime_counts),
+    "dim_crime": lambda w: dims.dim_crime(w.inputs.crime_catalog),
+    "dim_indicator": lambda w: dims.dim_indicator(w.inputs.indicator_catalog),
+    "dim_municipality": lambda w: dims.dim_municipality(w.geography),
+    "dim_parish": lambda w: dims.dim_parish(w.geography, w.dim_municipality),
+    "dim_post": lambda w: dims.dim_post(w.inputs.police_staffing),
+    "dim_land_class": lambda w: dims.dim_land_class(w.inputs.land_parcels),
+    "fact_land_use": lambda w: facts.fact_land_use(w.inputs.land_parcels, w.dim_parish,
+                                                   w.dim_land_class, w.dim_year),
+    "fact_crime": lambda w: facts.fact_crime(w.crime_labelled, w.dim_crime, w.dim_municipality,
+                                             w.dim_year),
+    "fact_demography": lambda w: facts.fact_demography(w.inputs.indicator_readings,
+                                                       w.dim_indicator, w.dim_municipality,
+                                                       w.dim_year),
+    "fact_security": lambda w: facts.fact_security(w.population_long, w.dim_parish, w.dim_post,
+                                                   w.dim_year, w.inputs.police_staffing),
+}
+
+
+def closure(names) -> list[str]:
+    """``names`` and everything they are built from, in build order."""
+    seen: list[str] = []
+
+    def visit(name: str) -> None:
+        for dep in DEPENDS[name]:
+            visit(dep)
+        if name not in seen:
+            seen.append(name)
+
+    for name in names:
+        visit(name)
+    return seen
+
 
-    ``source`` returns a table when it already exists (for example written
-    by an earlier step), so a resumed load reads it instead of rebuilding it.
+class Warehouse:
+    """Warehouse tables over one set of inputs, each built once per instance.
 
     Staging tables and dimensions are built from the fixed-size reference
     tables (geography, catalogs, staffing), so they stay small whatever the
-    volume of parcels.  With ``stage`` each of them is written once to the
-    checkpoint folder and read back: that cuts its lineage, so every table
-    and report built from this instance reads the same rows (and the same
-    keys) instead of recomputing them.  Facts are never staged.
+    volume of parcels.  By default each of them is written once to the
+    checkpoint folder and read back (``store``): that cuts its lineage, so
+    every table and report built from this instance reads the same rows and
+    the same keys instead of recomputing them.  Facts are kept lazy.
+
+    ``source`` returns a table when it already exists (a resumed load reads
+    the steps it finished instead of rebuilding them).  ``prepare`` builds
+    independent tables concurrently: each is a small Spark job, and running
+    them side by side keeps the cluster busy.  Access is thread-safe.
     """
 
     #: Small tables written once per instance and shared by everything built from it.
@@ -73,115 +137,67 @@ class Warehouse:
                         "dim_municipality", "dim_parish", "dim_post", "dim_land_class"})
 
     def __init__(self, inputs: Inputs, source: Callable[[str], DataFrame | None] | None = None,
-                 stage: bool = True):
+                 store: Callable[[str, DataFrame], DataFrame] | None = None):
         self.inputs = inputs
         self._source = source or (lambda name: None)
-        self._stage = stage
+        self._store = store or self._stage_small
+        self._tables: dict[str, DataFrame] = {}
+        self._locks = {name: threading.Lock() for name in TABLES}
+
+    def _stage_small(self, name: str, df: DataFrame) -> DataFrame:
+        return materialize(df, name) if name in self.STAGED else df
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
-
-    def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        existing = self._source(name)
-        if existing is not None:
-            return existing
-        df = build()
-        if self._stage and name in self.STAGED:
-            df = materialize(df, name)
-        return df
-
-    @cached_property
-    def population_long(self) -> DataFrame:
-        return self._get("population_long",
-                         lambda: staging.population_long(self.inputs.parish_population))
-
-    @cached_property
-    def crime_labelled(self) -> DataFrame:
-        return self._get("crime_labelled", lambda: staging.crime_labelled(
-            self.inputs.crime_counts, self.inputs.crime_catalog))
-
-    @cached_property
-    def geography(self) -> DataFrame:
-        # Labelling keeps every crime row and its district, so the raw crime
-        # rows give the same districts without the catalog join.
-        return self._get("geography", lambda: staging.geography(
-            self.inputs.indicator_readings, self.inputs.crime_counts,
-            self.population_long, self.inputs.parish_areas))
-
-    @cached_property
-    def dim_year(self) -> DataFrame:
-        # Labelling never removes a row, so the crime years are those of the raw rows.
-        return self._get("dim_year", lambda: dims.dim_year(self.inputs.crime_counts))
-
-    @cached_property
-    def dim_crime(self) -> DataFrame:
-        return self._get("dim_crime", lambda: dims.dim_crime(self.inputs.crime_catalog))
-
-    @cached_property
-    def dim_indicator(self) -> DataFrame:
-        return self._get("dim_indicator", lambda: dims.dim_indicator(self.inputs.indicator_catalog))
-
-    @cached_property
-    def dim_municipality(self) -> DataFrame:
-        return self._get("dim_municipality", lambda: dims.dim_municipality(self.geography))
-
-    @cached_property
-    def dim_parish(self) -> DataFrame:
-        return self._get("dim_parish",
-                         lambda: dims.dim_parish(self.geography, self.dim_municipality))
-
-    @cached_property
-    def dim_post(self) -> DataFrame:
-        return self._get("dim_post", lambda: dims.dim_post(self.inputs.police_staffing))
-
-    @cached_property
-    def dim_land_class(self) -> DataFrame:
-        return self._get("dim_land_class", lambda: dims.dim_land_class(self.inputs.land_parcels))
-
-    @cached_property
-    def fact_land_use(self) -> DataFrame:
-        return self._get("fact_land_use", lambda: facts.fact_land_use(
-            self.inputs.land_parcels, self.dim_parish, self.dim_land_class, self.dim_year))
-
-    @cached_property
-    def fact_crime(self) -> DataFrame:
-        return self._get("fact_crime", lambda: facts.fact_crime(
-            self.crime_labelled, self.dim_crime, self.dim_municipality, self.dim_year))
-
-    @cached_property
-    def fact_demography(self) -> DataFrame:
-        return self._get("fact_demography", lambda: facts.fact_demography(
-            self.inputs.indicator_readings, self.dim_indicator, self.dim_municipality,
-            self.dim_year))
-
-    @cached_property
-    def fact_security(self) -> DataFrame:
-        return self._get("fact_security", lambda: facts.fact_security(
-            self.population_long, self.dim_parish, self.dim_post, self.dim_year,
-            self.inputs.police_staffing))
+        with self._locks[name]:
+            if name not in self._tables:
+                existing = self._source(name)
+                if existing is None:
+                    existing = self._store(name, _BUILDERS[name](self))
+                self._tables[name] = existing
+            return self._tables[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in _BUILDERS:
+            return self.table(name)
+        raise AttributeError(name)
+
+    def prepare(self, *names: str, parallelism: int = 8) -> "Warehouse":
+        """Build ``names`` and what they depend on, independent tables concurrently."""
+        needed = closure(names)
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(needed)))) as pool:
+            for future in [pool.submit(self.table, name) for name in needed]:
+                future.result()
+        return self
 
 
 # ---------------------------------------------------------------------------
 # Validation
 
 
-def violation_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Per table: primary-key, foreign-key and width violations, summed."""
-    out: dict[str, int] = {}
-    for name in TABLES:
-        df = tables[name]
-        total = 0
-        if name in PRIMARY_KEYS:
-            row = primary_key_counts(df, PRIMARY_KEYS[name]).first()
-            total += row["null_key_rows"] + row["duplicate_key_rows"]
-        links = [(fk, parent, pk) for child, fk, parent, pk in FOREIGN_KEYS if child == name]
-        for fk, parent, pk in links:
+def _table_violations(name: str, tables: dict[str, DataFrame]) -> int:
+    df = tables[name]
+    total = 0
+    if name in PRIMARY_KEYS:
+        row = primary_key_counts(df, PRIMARY_KEYS[name]).first()
+        total += row["null_key_rows"] + row["duplicate_key_rows"]
+    for child, fk, parent, pk in FOREIGN_KEYS:
+        if child == name:
             total += foreign_key_counts(df, fk, tables[parent], pk).first()["orphans"]
-        widths = {c: warehouse_width(c) for c in text_columns(WAREHOUSE_SCHEMAS[name])}
-        if widths:
-            total += df.where(rows_with_long_text(df, widths)).count()
-        out[name] = int(total)
-    return out
+    widths = {c: warehouse_width(c) for c in text_columns(WAREHOUSE_SCHEMAS[name])}
+    if widths:
+        total += df.where(rows_with_long_text(df, widths)).count()
+    return int(total)
+
+
+def violation_counts(tables: dict[str, DataFrame], parallelism: int = 8) -> dict[str, int]:
+    """Per table: primary-key, foreign-key and width violations, summed.
+
+    Each table's checks are small aggregations over written tables; tables
+    are checked concurrently.
+    """
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = {name: pool.submit(_table_violations, name, tables) for name in TABLES}
+        return {name: f.result() for name, f in futures.items()}
 
 
 # ---------------------------------------------------------------------------
@@ -192,32 +208,41 @@ _COMMIT_SCHEMA = "fingerprint string, committed_at double, tables string, report
 _REPORT_SCHEMA = "table_name string, rows long, violations long, published boolean"
 
 
-def input_fingerprint(inputs: Inputs) -> str:
+def input_fingerprint(inputs: Inputs, parallelism: int = 8) -> str:
     """A hash of the full content of the load's inputs (order-independent).
 
     Each row's hash covers its values and which of them are null; the sum
     over rows and the row count identify the table's multiset of rows.
     """
-    parts = []
-    for name in WAREHOUSE_INPUTS:
+    def one(name: str) -> str:
         df = inputs[name]
         cols = df.columns
         row_hash = F.xxhash64(*[F.col(c).isNull() for c in cols], *[F.col(c) for c in cols])
         row = df.agg(F.count(F.lit(1)).alias("n"),
                      F.sum(row_hash.cast("decimal(38,0)")).alias("h")).first()
-        parts.append(f"{name}:{row['n']}:{row['h']}")
+        return f"{name}:{row['n']}:{row['h']}"
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        parts = list(pool.map(one, WAREHOUSE_INPUTS))
     return uuid.uuid5(uuid.NAMESPACE_OID, "|".join(parts)).hex
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read every record folder under ``path`` (none yet: an empty table)."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(f"{path}/*")
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
 def _append_record(spark: SparkSession, path: str, rows: list[tuple], schema: str) -> None:
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+    """Add records as a new folder of their own under ``path``.
+
+    Concurrent writers never share an output folder, and a record appears
+    only when its write job commits.
+    """
+    spark.createDataFrame(rows, schema).coalesce(1).write \
+        .parquet(f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex}")
 
 
 def default_root(spark: SparkSession) -> str:
@@ -262,34 +287,31 @@ def run_load(spark: SparkSession, input_dir: str, root: str | None = None,
     done = {r["table_name"]: (r["path"], r["rows"])
             for r in _read_or_empty(spark, steps_path, _STEP_SCHEMA).collect()}
     attempt = f"{load_dir}/attempt-{uuid.uuid4().hex}"
-
-    written: dict[str, DataFrame] = {}
-    rows: dict[str, int] = {}
+    paths = {name: path for name, (path, _) in done.items()}
+    rows = {name: int(count) for name, (_, count) in done.items()}
+    lock = threading.Lock()
 
     def source(name: str) -> DataFrame | None:
-        return written.get(name)
-
-    warehouse = Warehouse(inputs, source)
-    for name in TABLES:
-        if name in done:
-            path, count = done[name]
-        else:
-            path = f"{attempt}/{name}"
-            df = warehouse.table(name).select(*WAREHOUSE_SCHEMAS[name].fieldNames())
-            df.write.parquet(path)
-            count = spark.read.parquet(path).count()
-            _append_record(spark, steps_path, [(name, path, count, time.time())], _STEP_SCHEMA)
-        written[name] = spark.read.parquet(path)
-        rows[name] = int(count)
+        return spark.read.parquet(paths[name]) if name in done else None
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        path = f"{attempt}/{name}"
+        df.select(*WAREHOUSE_SCHEMAS[name].fieldNames()).write.parquet(path)
+        written = spark.read.parquet(path)
+        count = written.count()
+        _append_record(spark, steps_path, [(name, path, count, time.time())], _STEP_SCHEMA)
+        with lock:
+            paths[name] = path
+            rows[name] = count
         if on_step is not None:
             on_step(name)
+        return written
 
-    violations = violation_counts(written)
+    warehouse = Warehouse(inputs, source, store).prepare(*TABLES)
+    violations = violation_counts({name: warehouse.table(name) for name in TABLES})
     ok = all(v == 0 for v in violations.values())
     report = [(name, rows[name], violations[name], ok) for name in TABLES]
     if ok:
-        paths = {name: f"{done[name][0]}" if name in done else f"{attempt}/{name}"
-                 for name in TABLES}
         _append_record(spark, f"{root}/_commits",
                        [(fingerprint, time.time(), json.dumps(paths), json.dumps(report))],
                        _COMMIT_SCHEMA)

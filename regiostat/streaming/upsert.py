@@ -38,7 +38,7 @@ def utc_month_start(ts: Column, session_time_zone: str) -> Column:
 
 def _read_log(spark: SparkSession, root: str) -> list:
     try:
-        return spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/_log").collect()
+        return spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/_log/*").collect()
     except AnalysisException:
         return []
 
@@ -103,6 +103,6 @@ def merge_parcel_batches(parcels: DataFrame, root: str, batches: list[str] | Non
     path = f"{root}/versions/v{version:06d}-{uuid.uuid4().hex}"
     merged.write.parquet(path)
     record = [(version, path, json.dumps(months), time.time())]
-    spark.createDataFrame(record, _LOG_SCHEMA).coalesce(1).write.mode("append") \
-        .parquet(f"{root}/_log")
+    spark.createDataFrame(record, _LOG_SCHEMA).coalesce(1).write \
+        .parquet(f"{root}/_log/{version:06d}-{uuid.uuid4().hex}")
     return spark.read.schema(_TARGET_SCHEMA).parquet(path)
