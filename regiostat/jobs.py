@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiostat.plans import crime, land, police, population, quality, sheets, warehouse
+from regiostat.plans import crime, geospatial, land, police, population, quality, sheets, warehouse
 from regiostat.plans.warehouse import Warehouse
 from regiostat.session import new_scratch_path
 from regiostat.sources.tables import Inputs, table_file
@@ -177,6 +177,12 @@ def crime_indicator_correlation(spark: SparkSession, base_dir: str) -> DataFrame
     return crime.crime_indicator_correlation(_rates(w), w.inputs.indicator_readings)
 
 
+def geospatial_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spatial clusters of municipal crime rates (local Moran's I per year)."""
+    w = _warehouse(spark, base_dir, *_RATE_NEEDS)
+    return geospatial.geospatial_model(_rates(w), w.inputs.police_staffing, w.inputs.land_parcels)
+
+
 # --- population and police reports -----------------------------------------
 
 def population_code_audit(spark: SparkSession, base_dir: str) -> DataFrame:
