@@ -15,6 +15,7 @@ from regiostat.functions.numeric import exact_sum
 from regiostat.functions.text import fold_key, trimmed
 from regiostat.operators.dedup import distinct_folded
 from regiostat.operators.keys import surrogate_key
+from regiostat.operators.relational import add_members, union_distinct
 from regiostat.plans.staging import FORECAST_YEARS
 
 #: The unknown municipality: place not stated.
@@ -30,7 +31,7 @@ def year_members(crime_rows: DataFrame, extra_years=FORECAST_YEARS) -> DataFrame
     """
     spark = crime_rows.sparkSession
     extra = spark.createDataFrame([(float(y),) for y in extra_years], "year double")
-    members = crime_rows.select("year").union(extra).distinct()
+    members = union_distinct(crime_rows.select("year"), extra)
     return members.select(F.col("year").alias("__raw"), F.col("year").cast("int").alias("year"))
 
 
@@ -67,10 +68,7 @@ def municipality_members(geography: DataFrame) -> DataFrame:
                .agg(F.min("mun_code").alias("mun_code"), F.min("district").alias("district"),
                     F.min("municipality").alias("municipality"), exact_sum("area").alias("area"))
                .select("mun_code", "district", "municipality", "area"))
-    spark = geography.sparkSession
-    unknown = spark.createDataFrame([UNKNOWN_MUNICIPALITY],
-                                    "mun_code string, district string, municipality string, area double")
-    return distinct_folded(grouped.unionByName(unknown), ["mun_code", "district", "municipality"])
+    return add_members(grouped, [UNKNOWN_MUNICIPALITY], ["mun_code", "district", "municipality"])
 
 
 def dim_municipality(geography: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from regiostat.functions.text import (
     code_length, code_prefix, fold_key, name_key, restore_leading_zero, trimmed,
 )
 from regiostat.operators.dedup import distinct_folded
+from regiostat.operators.relational import filter_folded_equals
 from regiostat.operators.reshape import unpivot_years
 
 #: Years of the population table: the 2011 census and two forecasts.
@@ -58,7 +59,7 @@ def crime_labelled(crime_counts: DataFrame, crime_catalog: DataFrame) -> DataFra
 
 def area_municipalities(indicator_readings: DataFrame) -> DataFrame:
     """Readings of the 'Area' indicator: the list of known municipalities."""
-    return indicator_readings.where(fold_key("indicator") == "area")
+    return filter_folded_equals(indicator_readings, "indicator", "Area")
 
 
 def geography(indicator_readings: DataFrame, crime_rows: DataFrame,

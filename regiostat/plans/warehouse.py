@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat.operators.checks import foreign_key_counts, primary_key_counts, rows_with_long_text
+from regiostat.operators.relational import conform_types
 from regiostat.plans import dimensions as dims
 from regiostat.plans import facts
 from regiostat.plans import staging
@@ -296,7 +297,8 @@ def run_load(spark: SparkSession, input_dir: str, root: str | None = None,
 
     def store(name: str, df: DataFrame) -> DataFrame:
         path = f"{attempt}/{name}"
-        df.select(*WAREHOUSE_SCHEMAS[name].fieldNames()).write.parquet(path)
+        schema = WAREHOUSE_SCHEMAS[name]
+        conform_types(df.select(*schema.fieldNames()), schema).write.parquet(path)
         written = spark.read.parquet(path)
         count = written.count()
         _append_record(spark, steps_path, [(name, path, count, time.time())], _STEP_SCHEMA)
