@@ -8,16 +8,23 @@ source.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from regiostat.plans import crime, geospatial, land, police, population, quality, sheets, warehouse
 from regiostat.plans.warehouse import Warehouse
-from regiostat.session import new_scratch_path
+from regiostat.session import new_scratch_path, warehouse_root
+from regiostat.sources import sinks
 from regiostat.sources.tables import Inputs, table_file
 from regiostat.streaming import parcels as parcels_stream
 from regiostat.streaming import upsert
 
 
+def _warehouse_dir(spark: SparkSession) -> str:
+    return warehouse_root(spark).rstrip("/")
+
+
 def _warehouse(spark: SparkSession, base_dir: str, *needs: str) -> Warehouse:
     """A warehouse over ``base_dir`` with the tables ``needs`` depend on built."""
     return Warehouse(Inputs(spark, base_dir)).prepare(*needs)
@@ -31,8 +38,15 @@ def population_long(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def crime_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Crime rows with each crime code replaced by its type's description."""
-    return _warehouse(spark, base_dir, "crime_labelled").crime_labelled
+    """Crime rows with each crime code replaced by its type's description.
+
+    The labelled rows are written as a new version of the staging table
+    ``<spark.sql.warehouse.dir>/staging/crime_labelled``; the raw crime rows
+    are never modified.
+    """
+    labelled = _warehouse(spark, base_dir, "crime_labelled").crime_labelled
+    path = sinks.write_version(labelled, f"{_warehouse_dir(spark)}/staging/crime_labelled")
+    return spark.read.parquet(path)
 
 
 def geography(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -287,9 +301,16 @@ def submission_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_land_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parcels that cannot be loaded, each with the first reason why."""
+    """Parcels that cannot be loaded, each with the first reason why.
+
+    Loadable parcels and quarantined parcels are written in one pass under a
+    new folder of ``<spark.sql.warehouse.dir>/parcel_split``; the quarantine
+    table is returned.
+    """
     w = _warehouse(spark, base_dir, "population_long")
-    return land.quarantine_land_parcels(w.inputs.land_parcels, w.population_long)
+    target = f"{_warehouse_dir(spark)}/parcel_split/{uuid.uuid4().hex}"
+    _, quarantined = land.write_parcel_split(w.inputs.land_parcels, w.population_long, target)
+    return spark.read.parquet(quarantined)
 
 
 def land_area_conservation(spark: SparkSession, base_dir: str) -> DataFrame:
