@@ -12,7 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiostat.plans import crime, geospatial, land, police, population, quality, sheets, warehouse
+from regiostat.plans import (
+    crime, geospatial, indicators, land, police, population, quality, sheets, warehouse,
+)
 from regiostat.plans.warehouse import Warehouse
 from regiostat.session import new_scratch_path, warehouse_root
 from regiostat.sources import sinks
@@ -229,6 +231,11 @@ def area_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
                                              w.inputs.parish_areas)
 
 
+def indicator_district_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per district and indicator: municipalities reporting, mean, minimum and maximum."""
+    return indicators.indicator_district_summary(Inputs(spark, base_dir).indicator_readings)
+
+
 def headcount_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staffing rows by kind of headcount text: null, blank, number or invalid."""
     return police.headcount_profile(Inputs(spark, base_dir).police_staffing)

@@ -42,6 +42,7 @@ def oracle_queries() -> dict[str, str]:
         "parishes_without_post": sql.PARISHES_WITHOUT_POST_SQL,
         "population_forecast_change": sql.POPULATION_FORECAST_CHANGE_SQL,
         "area_consistency_check": sql.AREA_CONSISTENCY_CHECK_SQL,
+        "indicator_district_summary": sql.INDICATOR_DISTRICT_SUMMARY_SQL,
         "headcount_profile": sql.HEADCOUNT_PROFILE_SQL,
         "post_service_summary": sql.POST_SERVICE_SUMMARY_SQL,
         "police_coverage_by_district": sql.POLICE_COVERAGE_BY_DISTRICT_SQL,

@@ -433,6 +433,13 @@ SELECT r.mun_code, r.indicator_area, s.parish_area_sum,
        r.indicator_area - s.parish_area_sum AS difference
 FROM readings r LEFT JOIN sums s ON s.mun_code = r.mun_code"""
 
+INDICATOR_DISTRICT_SUMMARY_SQL = f"""
+SELECT substr(mun_code, 1, 2) AS district_code, min(indicator) AS indicator,
+       count(DISTINCT CASE WHEN value IS NOT NULL THEN mun_code END) AS municipalities,
+       avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
+FROM (SELECT DISTINCT * FROM indicator_readings)
+GROUP BY substr(mun_code, 1, 2), {_fold('indicator')}"""
+
 HEADCOUNT_PROFILE_SQL = """
 WITH kinds AS (SELECT * FROM (VALUES ('null'), ('blank'), ('number'), ('invalid')) t(kind)),
 tagged AS (
