@@ -49,21 +49,26 @@ def warehouse_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for lineage-cutting tables.
 
-    Reads ``spark.checkpoint.dir``; only when it is unset does it fall back to
-    a folder inside the warehouse directory and register that with the
-    context, so that ``DataFrame.checkpoint`` works too.
+    Reads ``spark.checkpoint.dir`` (or a folder already registered with the
+    context); only when neither exists does it fall back to a folder inside
+    the warehouse directory and register that with the context, so that
+    ``DataFrame.checkpoint`` works too.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or \
+        spark.sparkContext.getCheckpointDir()
     if not configured:
+        spark.sparkContext.setCheckpointDir(_join(warehouse_root(spark), "_checkpoints"))
         configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = _join(warehouse_root(spark), "_checkpoints")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
     return configured
 
 
+def use_checkpoint_dir_if_unset(spark: SparkSession, folder: str) -> str:
+    """Register ``folder`` for checkpoints unless the session already names one."""
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(folder)
+    return checkpoint_root(spark)
+
+
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the checkpoint root, unique to this call."""
     return _join(checkpoint_root(spark), "regiostat", f"{label}-{uuid.uuid4().hex}")

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 
 from regiostat.schemas import INPUT_SCHEMAS
-from regiostat.session import build_session
+from regiostat.session import build_session, use_checkpoint_dir_if_unset
 
 
 def data_root() -> str:
@@ -32,11 +32,11 @@ def scratch():
 def spark(scratch):
     session = build_session("local[4]", app_name="regiostat-tests", conf={
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
+    use_checkpoint_dir_if_unset(session, f"{scratch}/checkpoints")
     yield session
     session.stop()
 
