@@ -193,6 +193,12 @@ def crime_indicator_correlation(spark: SparkSession, base_dir: str) -> DataFrame
     return crime.crime_indicator_correlation(_rates(w), w.inputs.indicator_readings)
 
 
+def crime_rate_by_density_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crime per 1,000 inhabitants of mainland municipalities by population-density band."""
+    w = _warehouse(spark, base_dir, *_RATE_NEEDS)
+    return crime.crime_rate_by_density_band(_rates(w), w.population_long, w.inputs.parish_areas)
+
+
 def geospatial_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spatial clusters of municipal crime rates (local Moran's I per year)."""
     w = _warehouse(spark, base_dir, *_RATE_NEEDS)

@@ -37,6 +37,7 @@ def oracle_queries() -> dict[str, str]:
         "unmatched_crime_places": sql.UNMATCHED_CRIME_PLACES_SQL,
         "crime_series_gaps": sql.CRIME_SERIES_GAPS_SQL,
         "crime_indicator_correlation": sql.CRIME_INDICATOR_CORRELATION_SQL,
+        "crime_rate_by_density_band": sql.CRIME_RATE_BY_DENSITY_BAND_SQL,
         "population_code_audit": sql.POPULATION_CODE_AUDIT_SQL,
         "parish_density_ranking": sql.PARISH_DENSITY_RANKING_SQL,
         "parishes_without_post": sql.PARISHES_WITHOUT_POST_SQL,

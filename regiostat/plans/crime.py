@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from regiostat.functions.numeric import ratio_or_null
 from regiostat.functions.text import code_length, code_prefix, fold_key, name_key
 from regiostat.plans.facts import MAINLAND
+from regiostat.plans.population import parish_area, parish_rows
 from regiostat.plans.staging import CENSUS_YEAR, area_municipalities
 
 
@@ -179,3 +180,42 @@ def crime_indicator_correlation(rates: DataFrame, indicator_readings: DataFrame)
     return stats.select("indicator", "municipalities",
                         F.when(valid, F.col("__r")).alias("correlation"))
 
+
+
+#: Population-density bands (inhabitants per km2): label and lower bound, ascending.
+DENSITY_BANDS = (("under 100", 0.0), ("100 to 500", 100.0), ("500 to 2000", 500.0),
+                 ("2000 and over", 2000.0))
+
+
+def density_band(density: F.Column) -> F.Column:
+    """Label of the density band a value falls in (null stays null)."""
+    label = F.lit(None).cast("string")
+    for name, lower in DENSITY_BANDS:
+        label = F.when(density >= lower, F.lit(name)).otherwise(label)
+    return label
+
+
+def crime_rate_by_density_band(rates: DataFrame, population: DataFrame,
+                               parish_areas: DataFrame) -> DataFrame:
+    """Crime per 1,000 inhabitants of mainland municipalities grouped by density band.
+
+    A municipality's density is its 2011 population over the summed area of
+    its parishes (largest declared area per parish, rounded to 2 places);
+    municipalities without population or area are left out.
+    """
+    codes = parish_rows(population).select("parish_code").distinct()
+    areas = (codes.join(parish_area(parish_areas), "parish_code")
+             .groupBy(code_prefix("parish_code", 4).alias("mun_code"))
+             .agg(F.sum(F.col("area").cast("decimal(18,2)")).cast("double").alias("__area")))
+    rows = (rates.where(F.col("population_2011").isNotNull() & (F.col("population_2011") > 0))
+            .join(areas, "mun_code")
+            .where(F.col("__area") > 0)
+            .withColumn("density_band",
+                        density_band(F.col("population_2011") / F.col("__area"))))
+    grouped = rows.groupBy("year", "density_band").agg(
+        F.count(F.lit(1)).alias("municipalities"),
+        F.sum("events").cast("long").alias("events"),
+        F.sum("population_2011").cast("long").alias("population"))
+    return grouped.select("year", "density_band", "municipalities", "events", "population",
+                          F.round(F.col("events") / F.col("population") * 1000, 2)
+                          .alias("rate_per_1000"))

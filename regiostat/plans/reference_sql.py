@@ -351,6 +351,30 @@ SELECT n.indicator, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS m
 FROM pairs p JOIN names n ON n.k IS NOT DISTINCT FROM p.k
 GROUP BY n.k, n.indicator"""
 
+CRIME_RATE_BY_DENSITY_BAND_SQL = f"""WITH {WAREHOUSE_CTES}, {_FACT_ROWS}, {_RATES},
+codes AS (SELECT DISTINCT rtrim(geo_code) AS parish_code FROM population_long
+          WHERE length(rtrim(geo_code)) = 6),
+areas AS (SELECT substr(c.parish_code, 1, 4) AS mun_code,
+                 CAST(sum(CAST(a.area AS DECIMAL(18,2))) AS DOUBLE) AS area
+          FROM codes c
+          JOIN (SELECT rtrim(parish_code) AS parish_code, {_round('max(area)', 2)} AS area
+                FROM parish_areas WHERE parish_code IS NOT NULL GROUP BY 1) a
+            ON a.parish_code = c.parish_code
+          GROUP BY 1),
+banded AS (
+    SELECT r.year, r.events, r.population_2011,
+           CASE WHEN r.population_2011 / a.area >= 2000 THEN '2000 and over'
+                WHEN r.population_2011 / a.area >= 500 THEN '500 to 2000'
+                WHEN r.population_2011 / a.area >= 100 THEN '100 to 500'
+                WHEN r.population_2011 / a.area >= 0 THEN 'under 100' END AS density_band
+    FROM crime_rate r JOIN areas a ON a.mun_code = r.mun_code
+    WHERE r.population_2011 > 0 AND a.area > 0
+)
+SELECT year, density_band, count(*) AS municipalities, CAST(sum(events) AS BIGINT) AS events,
+       CAST(sum(population_2011) AS BIGINT) AS population,
+       {_round('sum(events) / sum(population_2011) * 1000', 2)} AS rate_per_1000
+FROM banded GROUP BY year, density_band"""
+
 # --- population and police reports --------------------------------------------------
 
 POPULATION_CODE_AUDIT_SQL = """
