@@ -17,9 +17,10 @@ Publishing never overwrites anything:
   newest one, so the previous version stays readable until a new load is
   complete and valid.
 
-The fingerprint is a hash of the full content of the eight inputs, so
-running the load again over unchanged inputs finds its commit and changes
-nothing.
+The fingerprint identifies the eight inputs by their data files (path,
+size, modification time), so running the load again over unchanged inputs
+finds its commit and changes nothing, while any rewritten input starts a new
+load.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ from regiostat.schemas import (
     warehouse_width,
 )
 from regiostat.session import materialize, warehouse_root
-from regiostat.sources.tables import Inputs
+from regiostat.sources.tables import Inputs, table_path
 
 #: Tables of a load, in the order the steps build them.
 TABLES = (
@@ -210,17 +211,22 @@ _REPORT_SCHEMA = "table_name string, rows long, violations long, published boole
 
 
 def input_fingerprint(inputs: Inputs, parallelism: int = 8) -> str:
-    """A hash of the full content of the load's inputs (order-independent).
+    """Identify the load's inputs by their data files: path, size and modification time.
 
-    Each row's hash covers its values and which of them are null; the sum
-    over rows and the row count identify the table's multiset of rows.
+    The files are listed by a ``binaryFile`` scan that never reads their
+    content, so the cost grows with the number of files, not with the data;
+    rewriting or adding any input file changes the fingerprint.
     """
+    spark = inputs.spark
+
     def one(name: str) -> str:
-        df = inputs[name]
-        cols = df.columns
-        row_hash = F.xxhash64(*[F.col(c).isNull() for c in cols], *[F.col(c) for c in cols])
-        row = df.agg(F.count(F.lit(1)).alias("n"),
-                     F.sum(row_hash.cast("decimal(38,0)")).alias("h")).first()
+        files = (spark.read.format("binaryFile")
+                 .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+                 .load(table_path(inputs.base_dir, name))
+                 .select("path", "length", "modificationTime"))
+        row = files.agg(F.count(F.lit(1)).alias("n"),
+                        F.sum(F.xxhash64("path", "length", "modificationTime")
+                              .cast("decimal(38,0)")).alias("h")).first()
         return f"{name}:{row['n']}:{row['h']}"
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
