@@ -37,18 +37,3 @@ def join_on_constant(df: DataFrame, lookup: DataFrame, lookup_key: Column, value
     """
     return join_lookup(df, lookup, F.lit(value), lookup_key, take)
 
-
-def anti_join(df: DataFrame, other: DataFrame, left_key: Column, right_key: Column) -> DataFrame:
-    """Rows of ``df`` whose key is null or matches no ``other`` key."""
-    right = other.select(right_key.alias("__rk")).where(F.col("__rk").isNotNull()).distinct()
-    return (df.withColumn("__lk", left_key)
-              .join(right, F.col("__lk") == F.col("__rk"), "left_anti")
-              .drop("__lk"))
-
-
-def semi_join(df: DataFrame, other: DataFrame, left_key: Column, right_key: Column) -> DataFrame:
-    """Rows of ``df`` whose key matches some ``other`` key."""
-    right = other.select(right_key.alias("__rk")).where(F.col("__rk").isNotNull()).distinct()
-    return (df.withColumn("__lk", left_key)
-              .join(right, F.col("__lk") == F.col("__rk"), "left_semi")
-              .drop("__lk"))

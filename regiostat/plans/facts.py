@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from regiostat.functions.numeric import density, headcount_number, rate_per_thousand
 from regiostat.functions.text import fold_key, name_key, trimmed
+from regiostat.operators.lookups import join_on_constant
+from regiostat.operators.relational import sum_to_grain
 from regiostat.plans.staging import CENSUS_YEAR
 
 #: The place-not-stated municipality code, excluded from the crime fact.
@@ -49,8 +51,7 @@ def fact_land_use(land_parcels: DataFrame, dim_parish: DataFrame, dim_land_class
     keyed = (parcels.join(parishes, "__parish", "left")
              .join(classes, "__class", "left")
              .join(_year_lookup(dim_year), "__year", "left"))
-    return (keyed.groupBy("parish_sk", "land_class_sk", "year_sk")
-            .agg(F.sum("area_km2").alias("area_km2")))
+    return sum_to_grain(keyed, ["parish_sk", "land_class_sk", "year_sk"], "area_km2")
 
 
 def fact_crime(crime_rows: DataFrame, dim_crime: DataFrame, dim_municipality: DataFrame,
@@ -86,14 +87,12 @@ def fact_demography(indicator_readings: DataFrame, dim_indicator: DataFrame,
         .where(F.col("__ind").isNotNull())
     municipalities = dim_municipality.select(trimmed("mun_code").alias("__mun"), "mun_sk") \
         .where(F.col("__mun").isNotNull())
-    years = dim_year.where(F.col("year") == year).select(F.col("year").alias("__y"), "year_sk")
     keyed = (indicator_readings
              .withColumn("__ind", fold_key("indicator"))
              .withColumn("__mun", trimmed("mun_code"))
-             .withColumn("__y", F.lit(year))
              .join(indicators, "__ind", "left")
-             .join(municipalities, "__mun", "left")
-             .join(F.broadcast(years), "__y", "left"))
+             .join(municipalities, "__mun", "left"))
+    keyed = join_on_constant(keyed, dim_year, F.col("year"), year, ["year_sk"])
     return keyed.select("indicator_sk", "mun_sk", "year_sk", "value")
 
 

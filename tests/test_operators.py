@@ -156,6 +156,18 @@ def test_checks_count_injected_violations(spark):
     assert (row["column_name"], row["declared_width"], row["violations"]) == ("c", 3, 1)
 
 
+def test_check_rows_name_the_offenders(spark):
+    from regiostat.operators.checks import foreign_key_orphans, primary_key_violations
+
+    child = spark.createDataFrame([(1, 1), (2, None), (2, 9), (None, 1), (3, 1)], "k int, fk int")
+    parent = spark.createDataFrame([(1,), (2,)], "pk int")
+    bad_keys = sorted((r["k"] is None, r["k"] or 0, r["rows"])
+                      for r in primary_key_violations(child, ["k"]).collect())
+    assert bad_keys == [(False, 2, 2), (True, 0, 1)]
+    assert [tuple(r) for r in foreign_key_orphans(child, "fk", parent, "pk")
+            .select("k", "fk").collect()] == [(2, 9)]
+
+
 def test_scratch_paths_are_unique(spark):
     from regiostat.session import new_scratch_path
     assert new_scratch_path(spark, "x") != new_scratch_path(spark, "x")

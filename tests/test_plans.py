@@ -60,7 +60,7 @@ def test_constant_year_lookup_loops_only_over_that_year(spark, sample_dir):
     # is the year dimension filtered to the one year, a single row.
     plan = plan_text(jobs.fact_demography(spark, sample_dir), "simple")
     assert plan.count("BroadcastNestedLoopJoin") == 1
-    assert re.search(r"Filter .*\(year#\d+ = 2011\)", plan)
+    assert re.search(r"Filter .*\((year#\d+ = 2011|2011 = year#\d+)\)", plan)
 
 
 @pytest.mark.parametrize("name", PARCEL_JOBS)
