@@ -146,6 +146,18 @@ class Warehouse:
         self._tables: dict[str, DataFrame] = {}
         self._locks = {name: threading.Lock() for name in TABLES}
 
+    @classmethod
+    def published(cls, spark: SparkSession, input_dir: str, root: str | None = None
+                  ) -> "Warehouse":
+        """The newest published load under ``root``: reports read its tables as written.
+
+        Raw inputs (for reports that also read them) come from ``input_dir``.
+        """
+        tables = published_tables(spark, (root or default_root(spark)).rstrip("/"))
+        if tables is None:
+            raise FileNotFoundError(f"no published warehouse under {root}")
+        return cls(Inputs(spark, input_dir), source=lambda name: spark.read.parquet(tables[name]))
+
     def _stage_small(self, name: str, df: DataFrame) -> DataFrame:
         return materialize(df, name) if name in self.STAGED else df
 

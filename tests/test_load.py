@@ -73,3 +73,19 @@ def test_interrupted_load_resumes_to_the_same_tables(spark, folder, stop_after):
     for table in TABLES:
         assert_same_rows(read_published(spark, root, table).collect(),
                          read_published(spark, clean_root, table).collect(), table)
+
+
+def test_reports_can_read_the_published_warehouse(spark, folder):
+    from regiostat.plans import crime
+    from regiostat.plans.warehouse import Warehouse
+
+    good = write_inputs(spark, f"{folder}/good", INPUTS)
+    root = f"{folder}/warehouse"
+    run_load(spark, good, root=root)
+    published = Warehouse.published(spark, good, root)
+    built = Warehouse(published.inputs)
+    for w in (published, built):
+        assert w.dim_parish.count() == 4
+    rates = [crime.crime_rate_per_1000(w.fact_crime, w.dim_municipality, w.dim_year,
+                                       w.population_long).collect() for w in (published, built)]
+    assert_same_rows(rates[0], rates[1], "rates")
