@@ -18,7 +18,7 @@ from regiostat.plans import (
 from regiostat.plans.warehouse import Warehouse
 from regiostat.session import new_scratch_path, warehouse_root
 from regiostat.sources import sinks
-from regiostat.sources.tables import Inputs, table_file
+from regiostat.sources.tables import Inputs, stream_location, table_path
 from regiostat.streaming import parcels as parcels_stream
 from regiostat.streaming import upsert
 
@@ -385,17 +385,20 @@ def sheet_header_widths(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_land_use_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running parcel totals per parish, class and year, computed as a stream."""
-    return parcels_stream.streaming_land_use_totals(spark, base_dir, file_glob=table_file("land_parcels"))
+    folder, name = stream_location(spark, table_path(base_dir, "land_parcels"))
+    return parcels_stream.streaming_land_use_totals(spark, folder, file_glob=name)
 
 
 def daily_parcel_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parcel arrivals, area and late arrivals per UTC day, computed as a stream."""
-    return parcels_stream.daily_parcel_arrivals(spark, base_dir, file_glob=table_file("land_parcels"))
+    folder, name = stream_location(spark, table_path(base_dir, "land_parcels"))
+    return parcels_stream.daily_parcel_arrivals(spark, folder, file_glob=name)
 
 
 def deduplicated_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct parcel row once, from the arriving stream."""
-    return parcels_stream.deduplicated_parcels(spark, base_dir, file_glob=table_file("land_parcels"))
+    folder, name = stream_location(spark, table_path(base_dir, "land_parcels"))
+    return parcels_stream.deduplicated_parcels(spark, folder, file_glob=name)
 
 
 def merge_parcel_batches(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,6 +21,30 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{table_file(name)}"
 
 
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names one data file rather than a folder of files.
+
+    Decided from a ``binaryFile`` listing, which works on any file system
+    and never reads file contents.
+    """
+    listed = [r[0] for r in spark.read.format("binaryFile").load(path)
+              .select("path").limit(2).collect()]
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return len(listed) == 1 and listed[0].rstrip("/").rsplit("/", 1)[-1] == name
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder to stream from and file-name filter, for a table that is a file or a folder.
+
+    A file-based stream reads a folder; a single-file table is read through
+    its parent folder with a filter on its file name.
+    """
+    if is_single_file(spark, path):
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return parent, name
+    return path, None
+
+
 def scan_table(spark: SparkSession, path: str, schema, fmt: str = "parquet",
                options: dict[str, str] | None = None) -> DataFrame:
     """Read a fixed-schema table from ``path`` in ``fmt`` (parquet, csv, json, orc)."""

@@ -15,6 +15,7 @@ in effect without deleting anything.  Deduplication emits plain rows in
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,8 +82,14 @@ def start_update_sink(aggregate: DataFrame, sink: str, checkpoint: str, availabl
 
 def read_update_sink(spark: SparkSession, sink: str, keys: list[str], values: list[str],
                      schema: str) -> DataFrame:
-    """Current result of an update sink: per key, the values of the newest batch."""
-    rows = spark.read.schema(f"{schema}, batch_id long").parquet(sink)
+    """Current result of an update sink: per key, the values of the newest batch.
+
+    A sink that no batch has written to yet is an empty result.
+    """
+    try:
+        rows = spark.read.schema(f"{schema}, batch_id long").parquet(sink)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return rows.groupBy(*keys).agg(latest.alias("__v")).select(*keys, "__v.*")
 

@@ -56,6 +56,9 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con.execute("SET TimeZone='UTC'")
     for name in INPUT_SCHEMAS:
         path = f"{folder}/{name}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -121,3 +121,14 @@ def test_sheet_folder_scan_skips_reserved_sheets(spark, folder):
     df = scan_sheet_folder(spark, f"{folder}/sheets", "ano string, valor string")
     assert sorted(r[0] for r in df.select("sheet").distinct().collect()) == [
         "2011", "2012", "Data_2011"]
+
+
+def test_stream_jobs_read_a_folder_shaped_table_once(spark, scratch):
+    from regiostat import jobs
+    from tests.test_golden_warehouse import INPUTS, write_inputs
+
+    base = write_inputs(spark, f"{scratch}/folder-tables-{uuid.uuid4().hex}", INPUTS)
+    parcels = spark.read.parquet(f"{base}/land_parcels.parquet")
+    assert_same_rows(jobs.streaming_land_use_totals(spark, base).collect(),
+                     stream.running_totals(parcels).collect(), "totals")
+    assert jobs.deduplicated_parcels(spark, base).count() == parcels.distinct().count()
