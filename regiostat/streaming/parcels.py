@@ -108,6 +108,25 @@ def _run(spark, aggregate, label, keys, values, schema, sink=None, checkpoint=No
     return read_update_sink(spark, sink, keys, values, schema)
 
 
+def start_land_use_totals(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                          processing_time: str = "1 minute",
+                          max_files_per_trigger: int | None = None,
+                          file_glob: str | None = None):
+    """Keep the running totals up to date as parcel files arrive; returns the query.
+
+    Runs until stopped.  ``read_land_use_totals`` gives the current totals
+    at any time, and a restart with the same checkpoint resumes exactly.
+    """
+    stream = parcel_stream(spark, source, max_files_per_trigger, file_glob)
+    return start_update_sink(running_totals(stream), sink, checkpoint, available_now=False,
+                             processing_time=processing_time)
+
+
+def read_land_use_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """Current running totals written by ``start_land_use_totals``."""
+    return read_update_sink(spark, sink, PARCEL_KEYS, ["rows", "area_km2"], _TOTALS_SCHEMA)
+
+
 def streaming_land_use_totals(spark: SparkSession, source: str, sink: str | None = None,
                               checkpoint: str | None = None,
                               max_files_per_trigger: int | None = None,

@@ -132,3 +132,18 @@ def test_stream_jobs_read_a_folder_shaped_table_once(spark, scratch):
     assert_same_rows(jobs.streaming_land_use_totals(spark, base).collect(),
                      stream.running_totals(parcels).collect(), "totals")
     assert jobs.deduplicated_parcels(spark, base).count() == parcels.distinct().count()
+
+
+def test_continuous_totals_stream_can_be_stopped_and_read(spark, folder):
+    rows = _parcels(90, 7)
+    source = _write_batches(spark, folder, [rows[:45], rows[45:]])
+    sink, ckpt = f"{folder}/sink", f"{folder}/ckpt"
+    query = stream.start_land_use_totals(spark, f"{source}/*", sink, ckpt,
+                                         processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = stream.read_land_use_totals(spark, sink)
+    assert_same_rows(got.collect(), stream.running_totals(_arrived(spark, source)).collect(),
+                     "continuous")
