@@ -104,7 +104,7 @@ def sum_to_grain(df: DataFrame, key_cols: list[str], measure: str) -> DataFrame:
 
 
 def sort_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Ascending order with nulls first (SQL Server's order for ascending sorts)."""
+    """Ascending order with nulls first."""
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols])
 
 

@@ -1,9 +1,9 @@
 """Profiles and scans of exported workbook sheets.
 
 Workbooks are exported as a table of cells ``(workbook, sheet, row_no,
-col_no, value)``; absent cells are empty.  The jobs here replace spreadsheet
-macros that walked one open workbook: they scan every sheet of every
-workbook at once, grouped by (workbook, sheet).
+col_no, value)``; absent cells are empty.  The jobs scan every sheet of every
+workbook at once, grouped by (workbook, sheet): which sheets carry figures,
+how far each column is filled and how wide each header is.
 """
 
 from __future__ import annotations
