@@ -111,3 +111,10 @@ def land_class_members(land_parcels: DataFrame) -> DataFrame:
 def dim_land_class(land_parcels: DataFrame) -> DataFrame:
     return surrogate_key(land_class_members(land_parcels), "land_class_sk", ["land_class"],
                          num_partitions=1)
+
+
+def dim_land_class_from_totals(totals: DataFrame) -> DataFrame:
+    """The class dimension from parcel totals (keyed by folded class, with spellings)."""
+    members = totals.groupBy("__class").agg(F.min("land_class").alias("land_class")) \
+        .select("land_class")
+    return surrogate_key(members, "land_class_sk", ["land_class"], num_partitions=1)

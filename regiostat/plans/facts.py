@@ -28,32 +28,47 @@ def _year_lookup(dim_year: DataFrame) -> DataFrame:
         .where(F.col("__year").isNotNull())
 
 
-def fact_land_use(land_parcels: DataFrame, dim_parish: DataFrame, dim_land_class: DataFrame,
-                  dim_year: DataFrame) -> DataFrame:
-    """Parcel km2 summed per parish, land-use class and year key.
-
-    Parcels are first summed per natural key (trimmed code, folded class,
-    year): a partial aggregation that shrinks the largest table to one row
-    per key before any join or shuffle, so a parish holding a large share of
-    the parcels costs nothing extra.  The small result is then looked up in
-    the dimensions and summed again per dimension key; sums distribute over
-    the lookups' fan-out, so this equals joining every parcel row.
+def parcel_totals(land_parcels: DataFrame) -> DataFrame:
+    """Parcel area per natural key: trimmed parish code, folded class and year.
+
+    One partial aggregation over the largest table; it shrinks the parcels
+    to one row per key before any shuffle, so a parish holding a large share
+    of the parcels costs nothing extra.  It also keeps each key's smallest
+    class spelling, so the class dimension and the land-use fact can both be
+    built from it with a single scan of the parcels.
+    """
+    return (land_parcels
+            .groupBy(trimmed("parish_code").alias("__parish"),
+                     fold_key("land_class").alias("__class"),
+                     F.col("year").alias("__year"))
+            .agg(F.sum("area_km2").alias("area_km2"), F.min("land_class").alias("land_class")))
+
+
+def fact_land_use_from_totals(totals: DataFrame, dim_parish: DataFrame,
+                              dim_land_class: DataFrame, dim_year: DataFrame) -> DataFrame:
+    """Land-use fact from parcel totals: look up the keys and sum again per key.
+
+    Sums distribute over the lookups' fan-out, so this equals joining every
+    parcel row to the dimensions.
     """
-    parcels = (land_parcels
-               .groupBy(trimmed("parish_code").alias("__parish"),
-                        fold_key("land_class").alias("__class"),
-                        F.col("year").alias("__year"))
-               .agg(F.sum("area_km2").alias("area_km2")))
     parishes = dim_parish.select(trimmed("parish_code").alias("__parish"), "parish_sk") \
         .where(F.col("__parish").isNotNull())
     classes = dim_land_class.select(fold_key("land_class").alias("__class"), "land_class_sk") \
         .where(F.col("__class").isNotNull())
-    keyed = (parcels.join(parishes, "__parish", "left")
+    keyed = (totals.select("__parish", "__class", "__year", "area_km2")
+             .join(parishes, "__parish", "left")
              .join(classes, "__class", "left")
              .join(_year_lookup(dim_year), "__year", "left"))
     return sum_to_grain(keyed, ["parish_sk", "land_class_sk", "year_sk"], "area_km2")
 
 
+def fact_land_use(land_parcels: DataFrame, dim_parish: DataFrame, dim_land_class: DataFrame,
+                  dim_year: DataFrame) -> DataFrame:
+    """Parcel km2 summed per parish, land-use class and year key."""
+    return fact_land_use_from_totals(parcel_totals(land_parcels), dim_parish, dim_land_class,
+                                     dim_year)
+
+
 def fact_crime(crime_rows: DataFrame, dim_crime: DataFrame, dim_municipality: DataFrame,
                dim_year: DataFrame) -> DataFrame:
     """Every mainland labelled crime row keyed by type, municipality and year.

@@ -68,8 +68,9 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "dim_municipality": ("geography",),
     "dim_parish": ("geography", "dim_municipality"),
     "dim_post": (),
-    "dim_land_class": (),
-    "fact_land_use": ("dim_parish", "dim_land_class", "dim_year"),
+    "parcel_totals": (),
+    "dim_land_class": ("parcel_totals",),
+    "fact_land_use": ("parcel_totals", "dim_parish", "dim_land_class", "dim_year"),
     "fact_crime": ("crime_labelled", "dim_crime", "dim_municipality", "dim_year"),
     "fact_demography": ("dim_indicator", "dim_municipality", "dim_year"),
     "fact_security": ("population_long", "dim_parish", "dim_post", "dim_year"),
@@ -90,9 +91,10 @@ _BUILDERS: dict[str, Callable[["Warehouse"], DataFrame]] = {
     "dim_municipality": lambda w: dims.dim_municipality(w.geography),
     "dim_parish": lambda w: dims.dim_parish(w.geography, w.dim_municipality),
     "dim_post": lambda w: dims.dim_post(w.inputs.police_staffing),
-    "dim_land_class": lambda w: dims.dim_land_class(w.inputs.land_parcels),
-    "fact_land_use": lambda w: facts.fact_land_use(w.inputs.land_parcels, w.dim_parish,
-                                                   w.dim_land_class, w.dim_year),
+    "parcel_totals": lambda w: facts.parcel_totals(w.inputs.land_parcels),
+    "dim_land_class": lambda w: dims.dim_land_class_from_totals(w.parcel_totals),
+    "fact_land_use": lambda w: facts.fact_land_use_from_totals(w.parcel_totals, w.dim_parish,
+                                                               w.dim_land_class, w.dim_year),
     "fact_crime": lambda w: facts.fact_crime(w.crime_labelled, w.dim_crime, w.dim_municipality,
                                              w.dim_year),
     "fact_demography": lambda w: facts.fact_demography(w.inputs.indicator_readings,
@@ -135,8 +137,9 @@ class Warehouse:
     """
 
     #: Small tables written once per instance and shared by everything built from it.
-    STAGED = frozenset({"population_long", "geography", "dim_year", "dim_crime", "dim_indicator",
-                        "dim_municipality", "dim_parish", "dim_post", "dim_land_class"})
+    STAGED = frozenset({"population_long", "geography", "parcel_totals", "dim_year", "dim_crime",
+                        "dim_indicator", "dim_municipality", "dim_parish", "dim_post",
+                        "dim_land_class"})
 
     def __init__(self, inputs: Inputs, source: Callable[[str], DataFrame | None] | None = None,
                  store: Callable[[str, DataFrame], DataFrame] | None = None):
@@ -144,7 +147,7 @@ class Warehouse:
         self._source = source or (lambda name: None)
         self._store = store or self._stage_small
         self._tables: dict[str, DataFrame] = {}
-        self._locks = {name: threading.Lock() for name in TABLES}
+        self._locks = {name: threading.Lock() for name in _BUILDERS}
 
     @classmethod
     def published(cls, spark: SparkSession, input_dir: str, root: str | None = None
@@ -314,6 +317,8 @@ def run_load(spark: SparkSession, input_dir: str, root: str | None = None,
         return spark.read.parquet(paths[name]) if name in done else None
 
     def store(name: str, df: DataFrame) -> DataFrame:
+        if name not in TABLES:
+            return materialize(df, name)
         path = f"{attempt}/{name}"
         schema = WAREHOUSE_SCHEMAS[name]
         conform_types(df.select(*schema.fieldNames()), schema).write.parquet(path)

@@ -14,6 +14,7 @@ import pytest
 
 from regiostat import jobs
 from regiostat.plans import dimensions as dims
+from regiostat.plans import facts
 from regiostat.plans import land
 from regiostat.plans.warehouse import Warehouse
 from regiostat.sources.tables import Inputs
@@ -39,6 +40,9 @@ def _builder_plan(spark, base, name):
     inputs = Inputs(spark, base)
     if name == "dim_land_class":
         return plan_text(dims.land_class_members(inputs.land_parcels))
+    if name == "fact_land_use":
+        return (plan_text(facts.parcel_totals(inputs.land_parcels))
+                + plan_text(jobs.fact_land_use(spark, base)))
     if name == "quarantine_land_parcels":
         population = Warehouse(inputs).population_long
         return plan_text(land.quarantine_land_parcels(inputs.land_parcels, population))
