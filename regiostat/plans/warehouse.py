@@ -36,6 +36,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiostat import __version__
 from regiostat.operators.checks import foreign_key_counts, primary_key_counts, rows_with_long_text
 from regiostat.operators.relational import conform_types
 from regiostat.plans import dimensions as dims
@@ -246,7 +247,9 @@ def input_fingerprint(inputs: Inputs, parallelism: int = 8) -> str:
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         parts = list(pool.map(one, WAREHOUSE_INPUTS))
-    return uuid.uuid5(uuid.NAMESPACE_OID, "|".join(parts)).hex
+    # The library version is part of the identity: a new version never reuses
+    # tables that an older one built.
+    return uuid.uuid5(uuid.NAMESPACE_OID, "|".join([__version__, *parts])).hex
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
