@@ -33,7 +33,7 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat import __version__
@@ -324,9 +324,12 @@ def run_load(spark: SparkSession, input_dir: str, root: str | None = None,
             return materialize(df, name)
         path = f"{attempt}/{name}"
         schema = WAREHOUSE_SCHEMAS[name]
-        conform_types(df.select(*schema.fieldNames()), schema).write.parquet(path)
+        # The row count is observed while the table is written, not by a second scan.
+        observed = Observation(f"{name}-{uuid.uuid4().hex}")
+        conform_types(df.select(*schema.fieldNames()), schema) \
+            .observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         written = spark.read.parquet(path)
-        count = written.count()
+        count = int(observed.get["rows"])
         _append_record(spark, steps_path, [(name, path, count, time.time())], _STEP_SCHEMA)
         with lock:
             paths[name] = path
