@@ -39,7 +39,8 @@ def drop_boilerplate(pages: DataFrame, host: Column, text: Column, id_col: str =
     and dropped).  A null text counts as empty; pages with a null host form a
     host of their own.  Repeated rows count as pages each.
     """
-    lines = F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), F.trim),
+    lines = F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"),
+                                 lambda x: F.trim(x)),
                      lambda x: x != "")
     split = materialize(pages.select(F.col(id_col).alias("id"), host.alias("host"),
                                      lines.alias("lines")), "page-lines")

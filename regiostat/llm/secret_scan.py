@@ -29,7 +29,8 @@ KNOWN = [
     ("access", "AKIA", "(AKIA[A-Z0-9]+)", 1, 20),
     ("hex", "[0-9a-f]{24}", "([0-9a-f]+)", 1, 24),
 ]
-_TOKEN = "((?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,})"
+#: Whole tokens of 20 characters or more with a digit; only their starts are tried.
+_TOKEN = "((?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+)"
 #: Alphabets by the first pattern that a token matches.  Other tokens are taken as base 64.
 _ALPHABETS = [
     ("^[0-9a-f]+$", "0123456789abcdef"),
@@ -145,7 +146,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    searched = _search(text, "random", _TOKEN, _TOKEN, 1)
+    searched = _search(text, "random", "[A-Za-z0-9+/_=-]{20}", _TOKEN, 1)
     for kind, hint, pattern, group, _ in KNOWN:
         searched |= _search(text, kind, hint, pattern, group)
     rows = materialize(docs.select(
