@@ -1,17 +0,0 @@
-"""Column expressions shared by the jobs."""
-
-from regiostat.functions.numeric import (
-    NUMBER_PATTERN, checked_divide, density, exact_sum, headcount_number, is_number_text,
-    rate_per_thousand, ratio_or_null, round_half_away, to_fixed_decimal, truncate_to_int,
-)
-from regiostat.functions.text import (
-    ACCENTED, PLAIN, code_length, code_prefix, fold_key, is_blank, name_key, parent_code,
-    restore_leading_zero, trimmed,
-)
-
-__all__ = [
-    "ACCENTED", "PLAIN", "NUMBER_PATTERN", "checked_divide", "code_length", "code_prefix",
-    "density", "exact_sum", "fold_key", "headcount_number", "is_blank", "is_number_text",
-    "name_key", "parent_code", "rate_per_thousand", "ratio_or_null", "restore_leading_zero",
-    "round_half_away", "to_fixed_decimal", "trimmed", "truncate_to_int",
-]

@@ -322,8 +322,7 @@ def quarantine_land_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     w = _warehouse(spark, base_dir, "population_long")
     target = f"{_warehouse_dir(spark)}/parcel_split/{uuid.uuid4().hex}"
-    _, quarantined = land.write_parcel_split(w.inputs.land_parcels, w.population_long, target)
-    return spark.read.parquet(quarantined)
+    return land.write_parcel_split(w.inputs.land_parcels, w.population_long, target)[1]
 
 
 def land_area_conservation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -402,6 +401,6 @@ def deduplicated_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_parcel_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert the monthly parcel batches into a fresh keyed totals table."""
+    """Upsert the monthly parcel batches, in month order, into a new keyed totals table."""
     root = new_scratch_path(spark, "parcel-totals")
     return upsert.merge_parcel_batches(Inputs(spark, base_dir).land_parcels, root)

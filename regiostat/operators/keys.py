@@ -10,10 +10,6 @@ once to the checkpoint folder, which fixes its content; the per-partition row
 counts (one row per partition, so small by construction) then give each
 partition its offset, and ``key = offset + position + 1``.
 
-When a bounded count proves the table has at most ``single_task_rows``
-rows, the same numbers come from ``row_number()`` over one ordered window
-instead: one task sorting a bounded table, with no staging write.
-
 Rows equal in every ordering column take their numbers in some order among
 themselves; the dimensions order by all their columns, so such rows are
 identical and interchangeable.
@@ -28,9 +24,6 @@ from regiostat.session import materialize
 
 _POSITION_BITS = 33
 
-#: Largest table numbered in a single task (checked with a bounded count).
-SINGLE_TASK_ROWS = 200_000
-
 
 def _ordering(cols: list[str | Column]) -> list[Column]:
     out = []
@@ -40,21 +33,15 @@ def _ordering(cols: list[str | Column]) -> list[Column]:
 
 
 def surrogate_key(df: DataFrame, key: str, order_by: list[str | Column],
-                  num_partitions: int | None = None, key_type: str = "int",
-                  single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                  num_partitions: int | None = None, key_type: str = "int") -> DataFrame:
     """Add ``key`` numbering rows 1..n in ``order_by`` order (ascending, nulls first).
 
-    Returns the key column first, then the columns of ``df``.
+    Returns the key column first, then the columns of ``df``.  Without
+    ``num_partitions`` adaptive execution sizes the partitions.
     """
-    spark = df.sparkSession
     ordering = _ordering(order_by)
-    if single_task_rows > 0 and df.limit(single_task_rows + 1).count() <= single_task_rows:
-        numbered = df.withColumn(key, F.row_number().over(Window.orderBy(*ordering))
-                                 .cast(key_type))
-        return numbered.select(key, *df.columns)
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = (df.repartitionByRange(num_partitions, *ordering)
+    counted = [] if num_partitions is None else [num_partitions]
+    staged = (df.repartitionByRange(*counted, *ordering)
                 .sortWithinPartitions(*ordering)
                 .withColumn("__row", F.monotonically_increasing_id()))
     staged = materialize(staged, f"keys-{key}")

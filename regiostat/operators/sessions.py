@@ -1,119 +1,42 @@
-"""Gap-based sessions per key, safe when one key holds most of the rows.
+"""Sessions: runs of rows of one key without a long pause between them.
 
-A window partitioned by the key would put a hot key's rows in one task.
-Instead rows are range-partitioned on (key, time), which splits a hot key
-across many partitions by time, and each partition is scanned in order by a
-vectorized pandas function that cuts sessions where the gap exceeds the
-limit.  Only the first and last session of a key inside a partition can
-continue into a neighbouring partition; those boundary pieces (at most two
-per key and partition, whatever the row count) are merged by a small window
-pass.  Interior sessions are final as they are.
+A key may hold a large share of all rows, so time is cut into buckets and
+windows run per (key, bucket).  That leaves pieces of sessions; a second window
+per key joins the pieces that touch across buckets.  Rows of one key and
+moment are counted together before the first shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PIECE_SCHEMA = ("key string, key_null boolean, start_us long, end_us long, rows long, "
-                 "boundary boolean")
-
-
-_PIECE_COLUMNS = ["key", "key_null", "start_us", "end_us", "rows", "boundary"]
-
 
-def _pieces(gap_us: int):
-    """Per-partition scan: rows sorted by (key, time) in, session pieces out."""
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None  # the last session seen, still open: (ident, key, null, start, end, rows, first)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            nulls = pdf["key_null"].to_numpy(dtype=bool)
-            keys = pdf["key"].to_numpy(dtype=object)
-            ident = np.where(nulls, "\x00", pdf["key"].fillna("").to_numpy(dtype=object))
-            ts = pdf["ts_us"].to_numpy(dtype=np.int64)
-            n = len(ts)
-            new = np.ones(n, dtype=bool)
-            new[1:] = (ident[1:] != ident[:-1]) | ((ts[1:] - ts[:-1]) > gap_us)
-            continues = carry is not None and carry[0] == ident[0] and ts[0] - carry[4] <= gap_us
-            starts = np.flatnonzero(new)
-            ends = np.append(starts[1:] - 1, n - 1)
-            s_ident = ident[starts]
-            s_start = ts[starts]
-            s_end = ts[ends]
-            s_rows = (ends - starts + 1).astype(np.int64)
-            first = np.ones(len(starts), dtype=bool)
-            first[1:] = s_ident[1:] != s_ident[:-1]
-            emitted = []
-            if carry is not None:
-                if continues:
-                    s_start[0] = carry[3]
-                    s_rows[0] += carry[5]
-                    first[0] = carry[6]
-                else:
-                    emitted.append(pd.DataFrame({
-                        "key": [carry[1]], "key_null": [carry[2]], "start_us": [carry[3]],
-                        "end_us": [carry[4]], "rows": [carry[5]],
-                        "boundary": [bool(carry[6] or carry[0] != ident[0])]}))
-                    first[0] = carry[0] != ident[0]
-            last = np.zeros(len(starts), dtype=bool)
-            last[:-1] = s_ident[:-1] != s_ident[1:]
-            m = len(starts) - 1
-            if m > 0:
-                emitted.append(pd.DataFrame({
-                    "key": keys[starts[:m]], "key_null": nulls[starts[:m]],
-                    "start_us": s_start[:m], "end_us": s_end[:m], "rows": s_rows[:m],
-                    "boundary": first[:m] | last[:m]}))
-            carry = (s_ident[m], keys[starts[m]], bool(nulls[starts[m]]), int(s_start[m]),
-                     int(s_end[m]), int(s_rows[m]), bool(first[m]))
-            if emitted:
-                yield pd.concat(emitted, ignore_index=True)[_PIECE_COLUMNS]
-        if carry is not None:
-            # The partition's last session may continue in the next partition.
-            yield pd.DataFrame({"key": [carry[1]], "key_null": [carry[2]],
-                                "start_us": [carry[3]], "end_us": [carry[4]],
-                                "rows": [carry[5]], "boundary": [True]})
-
-    return scan
+def _joined(pieces: DataFrame, gap_us: int, *within: str) -> DataFrame:
+    """Join pieces (``start``, ``end``, ``rows``) at most ``gap_us`` apart, per ``within``."""
+    order = Window.partitionBy(*within).orderBy("start")
+    pause = F.col("start") - F.lag("end").over(order)
+    number = F.sum((F.coalesce(pause, F.lit(0)) > gap_us).cast("int")).over(order)
+    return (pieces.withColumn("new", number).groupBy(*within, "new")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                 F.sum("rows").alias("rows")).drop("new"))
 
 
 def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int,
-                 num_partitions: int | None = None) -> DataFrame:
+                 bucket_seconds: int = 7 * 86400) -> DataFrame:
     """Sessions of rows per ``key`` (null is a key) split by gaps over ``gap_seconds``.
 
-    Returns ``key``, ``session_start``, ``session_end`` (timestamps) and ``rows``.
+    Returns ``key``, ``session_start``, ``session_end`` (timestamps) and
+    ``rows``.  Rows without a time form one session per key, with null times.
     """
-    spark = df.sparkSession
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.select(F.col(key).cast("string").alias("key"),
-                     F.col(key).isNull().alias("key_null"),
-                     F.unix_micros(F.col(ts)).alias("ts_us"))
-    order = [F.col("key_null").asc(), F.col("key").asc(), F.col("ts_us").asc()]
-    ordered = rows.repartitionByRange(num_partitions, *order).sortWithinPartitions(*order)
-    pieces = ordered.mapInPandas(_pieces(gap_seconds * 1_000_000), _PIECE_SCHEMA)
-
-    interior = pieces.where(~F.col("boundary"))
-    edge = pieces.where(F.col("boundary"))
-    w = Window.partitionBy("key_null", "key").orderBy("start_us", "end_us")
-    gap = F.col("start_us") - F.lag("end_us").over(w)
-    marked = edge.withColumn("__new", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1)
-                             .otherwise(0))
-    grouped = (marked.withColumn("__grp", F.sum("__new").over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("key_null", "key", "__grp")
-        .agg(F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"),
-             F.sum("rows").alias("rows")))
-    merged = grouped.select("key_null", "key", "start_us", "end_us", "rows")
-    allp = interior.select("key_null", "key", "start_us", "end_us", "rows").unionByName(merged)
-    return allp.select(
-        F.when(~F.col("key_null"), F.col("key")).alias(key),
-        F.timestamp_micros("start_us").alias("session_start"),
-        F.timestamp_micros("end_us").alias("session_end"),
-        F.col("rows").cast("long").alias("rows"))
+    gap_us = gap_seconds * 1_000_000
+    moment = F.unix_micros(F.col(ts))
+    moments = (df.groupBy(F.col(key).alias("key"), moment.alias("start"))
+               .agg(F.count(F.lit(1)).alias("rows"))
+               .select("key", "start", F.col("start").alias("end"), "rows",
+                       F.floor(F.col("start") / (bucket_seconds * 1_000_000)).alias("bucket")))
+    timed = _joined(_joined(moments.where("start is not null"), gap_us, "key", "bucket"),
+                    gap_us, "key")
+    return timed.unionByName(moments.where("start is null").drop("bucket")).select(
+        F.col("key").alias(key), F.timestamp_micros("start").alias("session_start"),
+        F.timestamp_micros("end").alias("session_end"), "rows")

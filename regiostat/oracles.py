@@ -13,47 +13,18 @@ from regiostat.plans import reference_sql as sql
 
 def oracle_queries() -> dict[str, str]:
     return {
-        "population_long": sql.POPULATION_LONG_SQL,
-        "crime_labelled": sql.CRIME_LABELLED_SQL,
-        "geography": sql.GEOGRAPHY_SQL,
-        "dim_year": sql.DIM_YEAR_SQL,
-        "dim_crime": sql.DIM_CRIME_SQL,
-        "dim_indicator": sql.DIM_INDICATOR_SQL,
-        "dim_municipality": sql.DIM_MUNICIPALITY_SQL,
-        "dim_parish": sql.DIM_PARISH_SQL,
-        "dim_post": sql.DIM_POST_SQL,
-        "dim_land_class": sql.DIM_LAND_CLASS_SQL,
-        "fact_land_use": sql.FACT_LAND_USE_SQL,
-        "fact_crime": sql.FACT_CRIME_SQL,
-        "fact_demography": sql.FACT_DEMOGRAPHY_SQL,
-        "fact_security": sql.FACT_SECURITY_SQL,
-        "crime_rate_per_1000": sql.CRIME_RATE_PER_1000_SQL,
-        "top_municipalities_by_crime_rate": sql.TOP_MUNICIPALITIES_BY_CRIME_RATE_SQL,
-        "crime_trend_yoy": sql.CRIME_TREND_YOY_SQL,
-        "district_crime_rollup": sql.DISTRICT_CRIME_ROLLUP_SQL,
-        "crime_class_share": sql.CRIME_CLASS_SHARE_SQL,
         "crime_events_by_territory": sql.CRIME_EVENTS_BY_TERRITORY_SQL,
         "municipality_name_variants": sql.MUNICIPALITY_NAME_VARIANTS_SQL,
         "unmatched_crime_places": sql.UNMATCHED_CRIME_PLACES_SQL,
         "crime_series_gaps": sql.CRIME_SERIES_GAPS_SQL,
-        "crime_indicator_correlation": sql.CRIME_INDICATOR_CORRELATION_SQL,
-        "crime_rate_by_density_band": sql.CRIME_RATE_BY_DENSITY_BAND_SQL,
         "population_code_audit": sql.POPULATION_CODE_AUDIT_SQL,
-        "parish_density_ranking": sql.PARISH_DENSITY_RANKING_SQL,
-        "parishes_without_post": sql.PARISHES_WITHOUT_POST_SQL,
-        "population_forecast_change": sql.POPULATION_FORECAST_CHANGE_SQL,
-        "area_consistency_check": sql.AREA_CONSISTENCY_CHECK_SQL,
         "indicator_district_summary": sql.INDICATOR_DISTRICT_SUMMARY_SQL,
         "headcount_profile": sql.HEADCOUNT_PROFILE_SQL,
         "post_service_summary": sql.POST_SERVICE_SUMMARY_SQL,
-        "police_coverage_by_district": sql.POLICE_COVERAGE_BY_DISTRICT_SQL,
-        "security_by_municipality": sql.SECURITY_BY_MUNICIPALITY_SQL,
         "land_use_change": sql.LAND_USE_CHANGE_SQL,
         "land_use_share_by_municipality": sql.LAND_USE_SHARE_BY_MUNICIPALITY_SQL,
         "parcel_cover_vs_parish_area": sql.PARCEL_COVER_VS_PARISH_AREA_SQL,
         "late_parcel_report": sql.LATE_PARCEL_REPORT_SQL,
-        "quarantine_land_parcels": sql.QUARANTINE_LAND_PARCELS_SQL,
-        "land_area_conservation": sql.LAND_AREA_CONSERVATION_SQL,
         "submission_sessions": sql.SUBMISSION_SESSIONS_SQL,
         "streaming_land_use_totals": sql.STREAMING_LAND_USE_TOTALS_SQL,
         "daily_parcel_arrivals": sql.DAILY_PARCEL_ARRIVALS_SQL,
@@ -65,7 +36,4 @@ def oracle_queries() -> dict[str, str]:
         "check_lengths": sql.CHECK_LENGTHS_SQL,
         "load_raw_inputs": sql.LOAD_RAW_INPUTS_SQL,
         "duplicate_input_rows": sql.DUPLICATE_INPUT_ROWS_SQL,
-        "check_primary_keys": sql.CHECK_PRIMARY_KEYS_SQL,
-        "check_foreign_keys": sql.CHECK_FOREIGN_KEYS_SQL,
-        "check_lookup_fanout": sql.CHECK_LOOKUP_FANOUT_SQL,
     }

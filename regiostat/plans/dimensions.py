@@ -37,7 +37,7 @@ def year_members(crime_rows: DataFrame, extra_years=FORECAST_YEARS) -> DataFrame
 
 def dim_year(crime_rows: DataFrame, extra_years=FORECAST_YEARS) -> DataFrame:
     members = year_members(crime_rows, extra_years)
-    keyed = surrogate_key(members, "year_sk", ["year", "__raw"], num_partitions=1)
+    keyed = surrogate_key(members, "year_sk", ["year", "__raw"])
     return keyed.select("year_sk", "year")
 
 
@@ -109,12 +109,11 @@ def land_class_members(land_parcels: DataFrame) -> DataFrame:
 
 
 def dim_land_class(land_parcels: DataFrame) -> DataFrame:
-    return surrogate_key(land_class_members(land_parcels), "land_class_sk", ["land_class"],
-                         num_partitions=1)
+    return surrogate_key(land_class_members(land_parcels), "land_class_sk", ["land_class"])
 
 
 def dim_land_class_from_totals(totals: DataFrame) -> DataFrame:
     """The class dimension from parcel totals (keyed by folded class, with spellings)."""
     members = totals.groupBy("__class").agg(F.min("land_class").alias("land_class")) \
         .select("land_class")
-    return surrogate_key(members, "land_class_sk", ["land_class"], num_partitions=1)
+    return surrogate_key(members, "land_class_sk", ["land_class"])

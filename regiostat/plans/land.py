@@ -125,8 +125,14 @@ def approx_top_parishes(land_parcels: DataFrame, top: int = 20) -> DataFrame:
 
 def parcel_audit_sample(land_parcels: DataFrame, fraction: float = 0.01, seed: int = 20110101
                         ) -> DataFrame:
-    """An independent Bernoulli sample of parcel rows (same seed and input: same sample)."""
-    return land_parcels.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each parcel row with probability ``fraction``, decided by a hash of its place.
+
+    A row's place is its file and position there, so the same seed and files
+    give the same sample however the files are split into tasks.
+    ``land_parcels`` must be read from Parquet files.
+    """
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return land_parcels.where(F.shiftrightunsigned(draw, 11) < fraction * 2 ** 53)
 
 
 def submission_sessions(land_parcels: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -163,17 +169,19 @@ def quarantine_land_parcels(land_parcels: DataFrame, population: DataFrame) -> D
 
 
 def write_parcel_split(land_parcels: DataFrame, population: DataFrame, target: str
-                       ) -> tuple[str, str]:
+                       ) -> tuple[DataFrame, DataFrame]:
     """Write loadable parcels and quarantined parcels (with reasons) in one pass.
 
     The classification is computed once and written once, partitioned by
-    outcome; returns the paths of the clean table and the quarantine table.
+    outcome; returns the written clean and quarantined rows.  Either may be
+    empty.
     """
     classified = classify_parcels(land_parcels, population) \
         .withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     classified.write.partitionBy("outcome").parquet(target)
-    base = target.rstrip("/")
-    return f"{base}/outcome=clean", f"{base}/outcome=quarantine"
+    written = land_parcels.sparkSession.read.schema(classified.schema).parquet(target)
+    return (written.where("outcome = 'clean'").drop("outcome", "reason"),
+            written.where("outcome = 'quarantine'").drop("outcome"))
 
 
 def land_area_conservation(land_parcels: DataFrame, fact_land_use: DataFrame,

@@ -32,8 +32,8 @@ def parish_area(parish_areas: DataFrame) -> DataFrame:
 def population_code_audit(parish_population: DataFrame) -> DataFrame:
     """Rows and distinct repaired codes per kind: parish, municipality or other."""
     code = restore_leading_zero("geo_code")
-    kind = (F.when(code.rlike(r"^[0-9]{6}$"), "parish")
-            .when(code.rlike(r"^[0-9]{4}$"), "municipality").otherwise("other"))
+    kind = (F.when(code.rlike(r"^[0-9]{6}\z"), "parish")
+            .when(code.rlike(r"^[0-9]{4}\z"), "municipality").otherwise("other"))
     counted = (parish_population.select(kind.alias("kind"), code.alias("__code"))
                .groupBy("kind")
                .agg(F.count(F.lit(1)).alias("rows"),

@@ -20,6 +20,7 @@ from regiostat.plans import dimensions as dims
 from regiostat.schemas import (
     FOREIGN_KEYS, INPUT_SCHEMAS, PRIMARY_KEYS, WAREHOUSE_INPUTS, input_width, text_columns,
 )
+from regiostat.session import materialize
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -84,7 +85,9 @@ def check_primary_keys(warehouse) -> DataFrame:
 
 def check_foreign_keys(warehouse) -> DataFrame:
     """Per warehouse link: orphan keys and null keys."""
-    frames = [foreign_key_counts(warehouse.table(child), fk, warehouse.table(parent), pk)
+    facts = {child: materialize(warehouse.table(child), child)
+             for child in {link[0] for link in FOREIGN_KEYS}}
+    frames = [foreign_key_counts(facts[child], fk, warehouse.table(parent), pk)
               .select(F.lit(f"{child}.{fk}").alias("link"), "orphans", "null_keys")
               for child, fk, parent, pk in FOREIGN_KEYS]
     return _union(frames)

@@ -31,266 +31,8 @@ def _round(x: str, places: int) -> str:
     return f"CAST(CAST(CAST(({x}) AS VARCHAR) AS DECIMAL(38,{places})) AS DOUBLE)"
 
 
-# --- shared building blocks (CTE bodies) -------------------------------------
-
-POPULATION_LONG_CTE = f"""
-pop_candidates AS (
-    SELECT CASE WHEN length(rtrim(geo_code)) IN (3, 5) THEN '0' || geo_code ELSE geo_code END
-               AS geo_code, name, 2011 AS year, pop_2011 AS value FROM parish_population
-    UNION ALL
-    SELECT CASE WHEN length(rtrim(geo_code)) IN (3, 5) THEN '0' || geo_code ELSE geo_code END,
-           name, 2030, {_round('pop_2030', 0)} FROM parish_population
-    UNION ALL
-    SELECT CASE WHEN length(rtrim(geo_code)) IN (3, 5) THEN '0' || geo_code ELSE geo_code END,
-           name, 2040, {_round('pop_2040', 0)} FROM parish_population
-),
-pop_distinct AS (
-    SELECT geo_code, min(name) AS name, year, value
-    FROM pop_candidates GROUP BY geo_code, {_fold('name')}, year, value
-),
-population_long AS (
-    SELECT geo_code, name, CAST(year AS INTEGER) AS year,
-           CAST(trunc(value) AS INTEGER) AS population
-    FROM pop_distinct
-)"""
-
-CRIME_LABELLED_CTE = f"""
-crime_labelled AS (
-    SELECT c.territory, c.district, c.municipality, c.year, c.events, k.description
-    FROM crime_counts c
-    LEFT JOIN crime_catalog k ON {_fold('c.crime_code')} = {_fold('k.crime_code')}
-)"""
-
-GEOGRAPHY_CTE = f"""
-geo_rows AS (
-    SELECT substr(r.mun_code, 1, 2) AS district_code, c.district, r.mun_code, r.municipality,
-           p.geo_code AS parish_code, p.name AS parish, {_round('a.area', 2)} AS area
-    FROM indicator_readings r
-    LEFT JOIN (SELECT DISTINCT municipality, district FROM crime_labelled) c
-           ON {_name('c.municipality')} = {_name('r.municipality')}
-    LEFT JOIN population_long p
-           ON length(rtrim(p.geo_code)) > 4 AND substr(p.geo_code, 1, 4) = rtrim(r.mun_code)
-    LEFT JOIN parish_areas a ON a.parish_code = p.geo_code
-    WHERE {_fold('r.indicator')} = 'area'
-),
-geography AS (
-    SELECT min(district_code) AS district_code, min(district) AS district,
-           min(mun_code) AS mun_code, min(municipality) AS municipality,
-           min(parish_code) AS parish_code, min(parish) AS parish, area
-    FROM geo_rows
-    GROUP BY {_fold('district_code')}, {_fold('district')}, {_fold('mun_code')},
-             {_fold('municipality')}, {_fold('parish_code')}, {_fold('parish')}, area
-)"""
-
-DIMENSIONS_CTE = f"""
-year_members AS (
-    SELECT DISTINCT year FROM (
-        SELECT year FROM crime_labelled UNION ALL SELECT 2030.0 UNION ALL SELECT 2040.0)
-),
-dim_year AS (
-    SELECT CAST(row_number() OVER (ORDER BY trunc(year) NULLS FIRST, year NULLS FIRST) AS INTEGER)
-               AS year_sk,
-           CAST(trunc(year) AS INTEGER) AS year
-    FROM year_members
-),
-dim_crime AS (
-    SELECT CAST(row_number() OVER (ORDER BY crime_class NULLS FIRST, crime_subclass NULLS FIRST,
-                                   description NULLS FIRST) AS INTEGER) AS crime_sk,
-           crime_class, crime_subclass, description
-    FROM crime_catalog
-),
-dim_indicator AS (
-    SELECT CAST(row_number() OVER (ORDER BY indicator NULLS FIRST, description NULLS FIRST)
-                AS INTEGER) AS indicator_sk, indicator, description
-    FROM indicator_catalog
-),
-mun_groups AS (
-    SELECT min(mun_code) AS mun_code, min(district) AS district,
-           min(municipality) AS municipality,
-           CAST(sum(CAST(area AS DECIMAL(18,2))) AS DOUBLE) AS area
-    FROM geography
-    GROUP BY {_fold('mun_code')}, {_fold('district')}, {_fold('municipality')}
-),
-mun_members AS (
-    SELECT min(mun_code) AS mun_code, min(district) AS district,
-           min(municipality) AS municipality, area
-    FROM (SELECT mun_code, district, municipality, area FROM mun_groups
-          UNION ALL SELECT '9999', 'N.E.', 'N.E.', 0.0)
-    GROUP BY {_fold('mun_code')}, {_fold('district')}, {_fold('municipality')}, area
-),
-dim_municipality AS (
-    SELECT CAST(row_number() OVER (ORDER BY mun_code NULLS FIRST, district NULLS FIRST,
-                                   municipality NULLS FIRST, area NULLS FIRST) AS INTEGER)
-               AS mun_sk, mun_code, district, municipality, area
-    FROM mun_members
-),
-parish_members AS (
-    SELECT m.mun_sk, g.parish_code, g.parish, g.area
-    FROM geography g LEFT JOIN dim_municipality m ON rtrim(m.mun_code) = rtrim(g.mun_code)
-),
-dim_parish AS (
-    SELECT CAST(row_number() OVER (ORDER BY parish_code NULLS FIRST, mun_sk NULLS FIRST,
-                                   parish NULLS FIRST, area NULLS FIRST) AS INTEGER)
-               AS parish_sk, mun_sk, parish_code, parish, area
-    FROM parish_members
-),
-dim_post AS (
-    SELECT CAST(row_number() OVER (ORDER BY post_code NULLS FIRST, parish_code NULLS FIRST,
-                                   jurisdiction NULLS FIRST, command NULLS FIRST,
-                                   detachment NULLS FIRST, post NULLS FIRST,
-                                   longitude NULLS FIRST, latitude NULLS FIRST) AS INTEGER)
-               AS post_sk, post_code, parish_code, jurisdiction, command, detachment, post,
-           longitude, latitude
-    FROM police_staffing
-),
-land_class_members AS (
-    SELECT min(land_class) AS land_class FROM land_parcels GROUP BY {_fold('land_class')}
-),
-dim_land_class AS (
-    SELECT CAST(row_number() OVER (ORDER BY land_class NULLS FIRST) AS INTEGER) AS land_class_sk,
-           land_class
-    FROM land_class_members
-)"""
-
-FACTS_CTE = f"""
-fact_land_use AS (
-    SELECT p.parish_sk, c.land_class_sk, y.year_sk, sum(l.area_km2) AS area_km2
-    FROM land_parcels l
-    LEFT JOIN dim_parish p ON rtrim(p.parish_code) = rtrim(l.parish_code)
-    LEFT JOIN dim_land_class c ON {_fold('c.land_class')} = {_fold('l.land_class')}
-    LEFT JOIN dim_year y ON CAST(y.year AS DOUBLE) = l.year
-    GROUP BY p.parish_sk, c.land_class_sk, y.year_sk
-),
-fact_crime AS (
-    SELECT c.crime_sk, m.mun_sk, y.year_sk, CAST(trunc(l.events) AS INTEGER) AS events
-    FROM crime_labelled l
-    LEFT JOIN dim_crime c ON {_fold('c.description')} = {_fold('l.description')}
-    LEFT JOIN dim_municipality m ON {_name('m.municipality')} = {_name('l.municipality')}
-    LEFT JOIN dim_year y ON CAST(y.year AS DOUBLE) = l.year
-    WHERE {_fold('l.territory')} = 'continente' AND m.mun_sk IS NOT NULL
-      AND (m.mun_code IS NULL OR rtrim(m.mun_code) <> '9999')
-),
-fact_demography AS (
-    SELECT i.indicator_sk, m.mun_sk, y.year_sk, r.value
-    FROM indicator_readings r
-    LEFT JOIN dim_indicator i ON {_fold('i.indicator')} = {_fold('r.indicator')}
-    LEFT JOIN dim_municipality m ON rtrim(m.mun_code) = rtrim(r.mun_code)
-    LEFT JOIN dim_year y ON y.year = 2011
-),
-fact_security AS (
-    SELECT p.parish_sk, d.post_sk, y.year_sk, l.population,
-           {_round('l.population / p.area', 2)} AS density,
-           {_round("CASE WHEN trim(s.headcount) = '' THEN 0.0 ELSE CAST(trim(s.headcount) AS DOUBLE) END / l.population * 1000", 2)}
-               AS police_per_1000
-    FROM population_long l
-    LEFT JOIN dim_parish p ON rtrim(p.parish_code) = rtrim(l.geo_code)
-    LEFT JOIN dim_post d ON rtrim(d.parish_code) = rtrim(l.geo_code)
-    LEFT JOIN dim_year y ON y.year = l.year
-    LEFT JOIN police_staffing s ON rtrim(s.parish_code) = rtrim(l.geo_code)
-)"""
-
-WAREHOUSE_CTES = ",".join([POPULATION_LONG_CTE, CRIME_LABELLED_CTE, GEOGRAPHY_CTE,
-                           DIMENSIONS_CTE, FACTS_CTE])
-
-
-def _over_warehouse(select: str) -> str:
-    return f"WITH {WAREHOUSE_CTES}\n{select}"
-
-
-# --- warehouse tables ---------------------------------------------------------
-
-POPULATION_LONG_SQL = _over_warehouse("SELECT * FROM population_long")
-CRIME_LABELLED_SQL = _over_warehouse("SELECT * FROM crime_labelled")
-GEOGRAPHY_SQL = _over_warehouse("SELECT * FROM geography")
-DIM_YEAR_SQL = _over_warehouse("SELECT * FROM dim_year")
-DIM_CRIME_SQL = _over_warehouse("SELECT * FROM dim_crime")
-DIM_INDICATOR_SQL = _over_warehouse("SELECT * FROM dim_indicator")
-DIM_MUNICIPALITY_SQL = _over_warehouse("SELECT * FROM dim_municipality")
-DIM_PARISH_SQL = _over_warehouse("SELECT * FROM dim_parish")
-DIM_POST_SQL = _over_warehouse("SELECT * FROM dim_post")
-DIM_LAND_CLASS_SQL = _over_warehouse("SELECT * FROM dim_land_class")
-FACT_LAND_USE_SQL = _over_warehouse("SELECT * FROM fact_land_use")
-FACT_CRIME_SQL = _over_warehouse("SELECT * FROM fact_crime")
-FACT_DEMOGRAPHY_SQL = _over_warehouse("SELECT * FROM fact_demography")
-FACT_SECURITY_SQL = _over_warehouse("SELECT * FROM fact_security")
-
 # --- crime reports ------------------------------------------------------------
 
-_FACT_ROWS = """
-fact_rows AS (
-    SELECT f.events, m.mun_code, m.district, m.municipality, y.year, c.crime_class
-    FROM fact_crime f
-    LEFT JOIN dim_municipality m ON m.mun_sk = f.mun_sk
-    LEFT JOIN dim_year y ON y.year_sk = f.year_sk
-    LEFT JOIN dim_crime c ON c.crime_sk = f.crime_sk
-    WHERE f.year_sk IS NOT NULL
-)"""
-
-_RATES = f"""
-rate_events AS (
-    SELECT mun_code, year, CAST(coalesce(sum(events), 0) AS BIGINT) AS events
-    FROM fact_rows GROUP BY mun_code, year
-),
-rates AS (
-    SELECT e.mun_code, e.year, e.events,
-           (SELECT CAST(sum(p.population) AS BIGINT) FROM population_long p
-             WHERE length(rtrim(p.geo_code)) = 6 AND p.year = 2011
-               AND substr(p.geo_code, 1, 4) = e.mun_code) AS population_2011
-    FROM rate_events e
-),
-crime_rate AS (
-    SELECT mun_code, year, events, population_2011,
-           CASE WHEN population_2011 <> 0
-                THEN {_round('events / population_2011 * 1000', 2)} END AS rate_per_1000
-    FROM rates
-)"""
-
-CRIME_RATE_PER_1000_SQL = f"""WITH {WAREHOUSE_CTES}, {_FACT_ROWS}, {_RATES}
-SELECT * FROM crime_rate"""
-
-TOP_MUNICIPALITIES_BY_CRIME_RATE_SQL = f"""WITH {WAREHOUSE_CTES}, {_FACT_ROWS}, {_RATES}
-SELECT year, CAST(rank AS INTEGER) AS rank, mun_code, rate_per_1000, events FROM (
-    SELECT *, row_number() OVER (PARTITION BY year ORDER BY rate_per_1000 DESC,
-                                 mun_code ASC NULLS FIRST) AS rank
-    FROM crime_rate WHERE rate_per_1000 IS NOT NULL)
-WHERE rank <= 10"""
-
-CRIME_TREND_YOY_SQL = f"""WITH {WAREHOUSE_CTES}, {_FACT_ROWS},
-yearly AS (
-    SELECT mun_code, crime_class, year, CAST(coalesce(sum(events), 0) AS BIGINT) AS events
-    FROM fact_rows GROUP BY mun_code, crime_class, year
-)
-SELECT a.mun_code, a.crime_class, a.year, a.events, b.events AS previous_events,
-       CASE WHEN b.events <> 0
-            THEN {_round('(a.events - b.events) / b.events * 100', 2)} END AS change_pct
-FROM yearly a
-LEFT JOIN yearly b ON a.mun_code IS NOT DISTINCT FROM b.mun_code
-                  AND a.crime_class IS NOT DISTINCT FROM b.crime_class
-                  AND b.year = a.year - 1"""
-
-DISTRICT_CRIME_ROLLUP_SQL = f"""WITH {WAREHOUSE_CTES}, {_FACT_ROWS}
-SELECT 'municipality' AS level, district, municipality, year,
-       CAST(coalesce(sum(events), 0) AS BIGINT) AS events
-FROM fact_rows GROUP BY district, municipality, year
-UNION ALL
-SELECT 'district', district, NULL, year, CAST(coalesce(sum(events), 0) AS BIGINT)
-FROM fact_rows GROUP BY district, year
-UNION ALL
-SELECT 'all', NULL, NULL, year, CAST(coalesce(sum(events), 0) AS BIGINT)
-FROM fact_rows GROUP BY year"""
-
-CRIME_CLASS_SHARE_SQL = f"""WITH {WAREHOUSE_CTES}, {_FACT_ROWS},
-grouped AS (
-    SELECT district, year, crime_class, CAST(coalesce(sum(events), 0) AS BIGINT) AS events
-    FROM fact_rows GROUP BY district, year, crime_class
-),
-totals AS (
-    SELECT district, year, sum(events) AS total FROM grouped GROUP BY district, year
-)
-SELECT g.district, g.year, g.crime_class, g.events,
-       CASE WHEN t.total <> 0 THEN {_round('g.events / t.total', 4)} END AS share
-FROM grouped g JOIN totals t
-  ON g.district IS NOT DISTINCT FROM t.district AND g.year IS NOT DISTINCT FROM t.year"""
 
 CRIME_EVENTS_BY_TERRITORY_SQL = f"""
 SELECT min(territory) AS territory, year, count(*) AS rows, sum(events) AS events
@@ -336,44 +78,6 @@ SELECT mun_code, crime_code, list_sort(list(CAST(y AS INTEGER))) AS missing_year
        CAST(count(*) AS INTEGER) AS missing
 FROM missing GROUP BY mun_code, crime_code"""
 
-CRIME_INDICATOR_CORRELATION_SQL = f"""WITH {WAREHOUSE_CTES}, {_FACT_ROWS}, {_RATES},
-x AS (SELECT mun_code, rate_per_1000 AS x FROM crime_rate WHERE year = 2011),
-names AS (SELECT {_fold('indicator')} AS k, min(indicator) AS indicator
-          FROM indicator_readings GROUP BY 1),
-y AS (SELECT {_fold('indicator')} AS k, mun_code, avg(value) AS y
-      FROM indicator_readings GROUP BY 1, 2),
-pairs AS (SELECT y.k, x.x, y.y FROM y LEFT JOIN x ON x.mun_code = y.mun_code)
-SELECT n.indicator, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS municipalities,
-       CASE WHEN count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) >= 3
-             AND var_pop(CASE WHEN y IS NOT NULL THEN x END) > 0
-             AND var_pop(CASE WHEN x IS NOT NULL THEN y END) > 0
-            THEN corr(x, y) END AS correlation
-FROM pairs p JOIN names n ON n.k IS NOT DISTINCT FROM p.k
-GROUP BY n.k, n.indicator"""
-
-CRIME_RATE_BY_DENSITY_BAND_SQL = f"""WITH {WAREHOUSE_CTES}, {_FACT_ROWS}, {_RATES},
-codes AS (SELECT DISTINCT rtrim(geo_code) AS parish_code FROM population_long
-          WHERE length(rtrim(geo_code)) = 6),
-areas AS (SELECT substr(c.parish_code, 1, 4) AS mun_code,
-                 CAST(sum(CAST(a.area AS DECIMAL(18,2))) AS DOUBLE) AS area
-          FROM codes c
-          JOIN (SELECT rtrim(parish_code) AS parish_code, {_round('max(area)', 2)} AS area
-                FROM parish_areas WHERE parish_code IS NOT NULL GROUP BY 1) a
-            ON a.parish_code = c.parish_code
-          GROUP BY 1),
-banded AS (
-    SELECT r.year, r.events, r.population_2011,
-           CASE WHEN r.population_2011 / a.area >= 2000 THEN '2000 and over'
-                WHEN r.population_2011 / a.area >= 500 THEN '500 to 2000'
-                WHEN r.population_2011 / a.area >= 100 THEN '100 to 500'
-                WHEN r.population_2011 / a.area >= 0 THEN 'under 100' END AS density_band
-    FROM crime_rate r JOIN areas a ON a.mun_code = r.mun_code
-    WHERE r.population_2011 > 0 AND a.area > 0
-)
-SELECT year, density_band, count(*) AS municipalities, CAST(sum(events) AS BIGINT) AS events,
-       CAST(sum(population_2011) AS BIGINT) AS population,
-       {_round('sum(events) / sum(population_2011) * 1000', 2)} AS rate_per_1000
-FROM banded GROUP BY year, density_band"""
 
 # --- population and police reports --------------------------------------------------
 
@@ -393,69 +97,6 @@ all_kinds AS (SELECT * FROM (VALUES ('parish'), ('municipality'), ('other')) t(k
 SELECT a.kind, count(k.kind) AS rows, count(DISTINCT k.code) AS distinct_codes
 FROM all_kinds a LEFT JOIN kinds k ON k.kind = a.kind GROUP BY a.kind"""
 
-_PARISHES = f"""WITH {POPULATION_LONG_CTE},
-parish_rows AS (SELECT rtrim(geo_code) AS parish_code, name, year, population
-                FROM population_long WHERE length(rtrim(geo_code)) = 6),
-parish_year AS (SELECT parish_code, year, max(population) AS population
-                FROM parish_rows GROUP BY parish_code, year),
-parish_area AS (SELECT rtrim(parish_code) AS parish_code, {_round('max(area)', 2)} AS area
-                FROM parish_areas WHERE parish_code IS NOT NULL GROUP BY 1),
-post_headcount AS (
-    SELECT post_code, max(CASE WHEN trim(headcount) = '' THEN 0.0
-                               WHEN regexp_full_match(trim(headcount), '[0-9]+([.][0-9]+)?')
-                               THEN CAST(trim(headcount) AS DOUBLE) END) AS headcount
-    FROM police_staffing WHERE post_code IS NOT NULL GROUP BY post_code
-)"""
-
-PARISH_DENSITY_RANKING_SQL = f"""{_PARISHES},
-pop AS (SELECT parish_code, max(population) AS population FROM parish_rows
-        WHERE year = 2011 GROUP BY parish_code),
-ranked AS (
-    SELECT substr(d.parish_code, 1, 4) AS mun_code, d.parish_code, p.population, a.area,
-           {_round('p.population / a.area', 2)} AS density
-    FROM (SELECT DISTINCT parish_code FROM parish_rows) d
-    JOIN pop p ON p.parish_code = d.parish_code
-    JOIN parish_area a ON a.parish_code = d.parish_code
-    WHERE p.population IS NOT NULL AND a.area IS NOT NULL AND a.area <> 0
-)
-SELECT mun_code, parish_code, population, area, density,
-       CAST(dense_rank() OVER (PARTITION BY mun_code ORDER BY density DESC) AS INTEGER)
-           AS density_rank
-FROM ranked"""
-
-PARISHES_WITHOUT_POST_SQL = f"""{_PARISHES}
-SELECT parish_code, min(name) AS name,
-       max(CASE WHEN year = 2011 THEN population END) AS population_2011
-FROM parish_rows r
-WHERE NOT EXISTS (SELECT 1 FROM police_staffing s WHERE rtrim(s.parish_code) = r.parish_code)
-GROUP BY parish_code"""
-
-POPULATION_FORECAST_CHANGE_SQL = f"""{_PARISHES},
-totals AS (
-    SELECT substr(parish_code, 1, 4) AS mun_code,
-           CAST(sum(CASE WHEN year = 2011 THEN population END) AS BIGINT) AS pop_2011,
-           CAST(sum(CASE WHEN year = 2030 THEN population END) AS BIGINT) AS pop_2030,
-           CAST(sum(CASE WHEN year = 2040 THEN population END) AS BIGINT) AS pop_2040
-    FROM parish_year GROUP BY 1
-)
-SELECT mun_code, pop_2011, pop_2030, pop_2040,
-       CASE WHEN pop_2011 <> 0 THEN {_round('(pop_2030 - pop_2011) / pop_2011 * 100', 2)} END
-           AS change_2030_pct,
-       CASE WHEN pop_2011 <> 0 THEN {_round('(pop_2040 - pop_2011) / pop_2011 * 100', 2)} END
-           AS change_2040_pct
-FROM totals"""
-
-AREA_CONSISTENCY_CHECK_SQL = f"""{_PARISHES},
-readings AS (SELECT mun_code, max(value) AS indicator_area FROM indicator_readings
-             WHERE {_fold('indicator')} = 'area' GROUP BY mun_code),
-terms AS (SELECT substr(a.parish_code, 1, 4) AS mun_code,
-                 CAST({_round('a.area', 2)} AS DECIMAL(18,2)) AS area
-          FROM parish_areas a
-          WHERE a.parish_code IN (SELECT parish_code FROM parish_rows)),
-sums AS (SELECT mun_code, CAST(sum(area) AS DOUBLE) AS parish_area_sum FROM terms GROUP BY 1)
-SELECT r.mun_code, r.indicator_area, s.parish_area_sum,
-       r.indicator_area - s.parish_area_sum AS difference
-FROM readings r LEFT JOIN sums s ON s.mun_code = r.mun_code"""
 
 INDICATOR_DISTRICT_SUMMARY_SQL = f"""
 SELECT substr(mun_code, 1, 2) AS district_code, min(indicator) AS indicator,
@@ -482,43 +123,6 @@ SELECT post_code, count(*) AS rows, count(DISTINCT parish_code) AS parishes,
        count(DISTINCT trim(headcount)) AS headcount_values
 FROM police_staffing WHERE post_code IS NOT NULL GROUP BY post_code"""
 
-POLICE_COVERAGE_BY_DISTRICT_SQL = f"""{_PARISHES},
-pop AS (SELECT substr(parish_code, 1, 2) AS district_code, year,
-               CAST(sum(population) AS BIGINT) AS population
-        FROM parish_year GROUP BY 1, 2),
-post_districts AS (SELECT DISTINCT post_code, substr(rtrim(parish_code), 1, 2) AS district_code
-                   FROM police_staffing
-                   WHERE post_code IS NOT NULL AND parish_code IS NOT NULL),
-staff AS (SELECT d.district_code, sum(h.headcount) AS headcount
-          FROM post_districts d JOIN post_headcount h ON h.post_code = d.post_code
-          GROUP BY d.district_code)
-SELECT p.district_code, p.year, p.population,
-       CAST(trunc(coalesce(s.headcount, 0)) AS BIGINT) AS headcount,
-       CASE WHEN p.population <> 0
-            THEN {_round('CAST(trunc(coalesce(s.headcount, 0)) AS BIGINT) / p.population * 1000', 2)}
-       END AS police_per_1000
-FROM pop p LEFT JOIN staff s ON s.district_code = p.district_code"""
-
-SECURITY_BY_MUNICIPALITY_SQL = f"""{_PARISHES},
-parishes AS (SELECT y.*, substr(y.parish_code, 1, 4) AS mun_code, a.area
-             FROM parish_year y LEFT JOIN parish_area a ON a.parish_code = y.parish_code),
-totals AS (SELECT mun_code, year, CAST(sum(population) AS BIGINT) AS population,
-                  CAST(sum(CAST(area AS DECIMAL(18,2))) AS DOUBLE) AS area
-           FROM parishes GROUP BY mun_code, year),
-posts AS (SELECT DISTINCT p.mun_code, s.post_code
-          FROM police_staffing s
-          JOIN (SELECT DISTINCT parish_code, mun_code FROM parishes) p
-            ON p.parish_code = rtrim(s.parish_code)
-          WHERE s.post_code IS NOT NULL),
-staff AS (SELECT p.mun_code, sum(h.headcount) AS headcount
-          FROM posts p JOIN post_headcount h ON h.post_code = p.post_code GROUP BY p.mun_code)
-SELECT t.mun_code, t.year, t.population, t.area,
-       CASE WHEN t.area <> 0 THEN {_round('t.population / t.area', 2)} END AS density,
-       CAST(trunc(coalesce(s.headcount, 0)) AS BIGINT) AS headcount,
-       CASE WHEN t.population <> 0
-            THEN {_round('CAST(trunc(coalesce(s.headcount, 0)) AS BIGINT) / t.population * 1000', 2)}
-       END AS police_per_1000
-FROM totals t LEFT JOIN staff s ON s.mun_code = t.mun_code"""
 
 # --- land reports -------------------------------------------------------------
 
@@ -566,29 +170,6 @@ SELECT year, count(*) AS rows,
             / 86400000000.0)) AS BIGINT) AS max_delay_days
 FROM land_parcels WHERE year IS NOT NULL GROUP BY year"""
 
-QUARANTINE_LAND_PARCELS_SQL = f"""WITH {POPULATION_LONG_CTE},
-known AS (SELECT DISTINCT rtrim(geo_code) AS code FROM population_long
-          WHERE length(rtrim(geo_code)) = 6),
-tagged AS (
-    SELECT l.*,
-           CASE WHEN l.parish_code IS NULL
-                  OR NOT EXISTS (SELECT 1 FROM known k WHERE k.code = rtrim(l.parish_code))
-                THEN 'unknown_parish'
-                WHEN l.land_class IS NULL OR trim(l.land_class) = '' THEN 'no_class'
-                WHEN l.year IS NULL OR l.year NOT IN (2011, 2015, 2018, 2021) THEN 'bad_year'
-                WHEN l.area_km2 IS NULL OR l.area_km2 < 0 THEN 'no_area' END AS reason
-    FROM land_parcels l
-)
-SELECT * FROM tagged WHERE reason IS NOT NULL"""
-
-LAND_AREA_CONSERVATION_SQL = f"""WITH {WAREHOUSE_CTES},
-inputs AS (SELECT year, coalesce(sum(area_km2), 0.0) AS input_km2 FROM land_parcels GROUP BY year),
-loaded AS (SELECT CAST(y.year AS DOUBLE) AS year, sum(f.area_km2) AS loaded_km2
-           FROM fact_land_use f JOIN dim_year y ON y.year_sk = f.year_sk
-           WHERE f.parish_sk IS NOT NULL AND f.land_class_sk IS NOT NULL GROUP BY 1)
-SELECT i.year, i.input_km2, coalesce(l.loaded_km2, 0.0) AS loaded_km2,
-       i.input_km2 - coalesce(l.loaded_km2, 0.0) AS difference
-FROM inputs i LEFT JOIN loaded l ON l.year = i.year"""
 
 SUBMISSION_SESSIONS_SQL = """
 WITH ordered AS (
@@ -689,65 +270,4 @@ DUPLICATE_INPUT_ROWS_SQL = "\nUNION ALL\n".join(
     f"AS repeated_rows"
     for t in [*_INPUT_TEXT_COLUMNS, "sheet_cells"])
 
-_PRIMARY_KEYS = {
-    "dim_parish": ["parish_sk"], "dim_municipality": ["mun_sk"], "dim_post": ["post_sk"],
-    "dim_crime": ["crime_sk"], "dim_indicator": ["indicator_sk"], "dim_year": ["year_sk"],
-    "dim_land_class": ["land_class_sk"],
-    "fact_security": ["parish_sk", "post_sk", "year_sk"],
-    "fact_crime": ["crime_sk", "mun_sk", "year_sk"],
-    "fact_demography": ["indicator_sk", "mun_sk", "year_sk"],
-    "fact_land_use": ["parish_sk", "land_class_sk", "year_sk"],
-}
-
 
-def _pk_check(table: str, key: list[str]) -> str:
-    cols = ", ".join(key)
-    null = " OR ".join(f"{c} IS NULL" for c in key)
-    return (f"SELECT '{table}' AS table_name, "
-            f"CAST(coalesce(sum(n) FILTER (WHERE has_null), 0) AS BIGINT) AS null_key_rows, "
-            f"CAST(coalesce(sum(n) FILTER (WHERE NOT has_null AND n > 1), 0) AS BIGINT) "
-            f"AS duplicate_key_rows "
-            f"FROM (SELECT {cols}, count(*) AS n, bool_or({null}) AS has_null "
-            f"FROM {table} GROUP BY {cols})")
-
-
-CHECK_PRIMARY_KEYS_SQL = f"WITH {WAREHOUSE_CTES}\n" + "\nUNION ALL\n".join(
-    _pk_check(t, k) for t, k in _PRIMARY_KEYS.items())
-
-_LINKS = [
-    ("fact_security", "parish_sk", "dim_parish", "parish_sk"),
-    ("fact_security", "post_sk", "dim_post", "post_sk"),
-    ("fact_security", "year_sk", "dim_year", "year_sk"),
-    ("fact_crime", "crime_sk", "dim_crime", "crime_sk"),
-    ("fact_crime", "mun_sk", "dim_municipality", "mun_sk"),
-    ("fact_crime", "year_sk", "dim_year", "year_sk"),
-    ("fact_demography", "indicator_sk", "dim_indicator", "indicator_sk"),
-    ("fact_demography", "mun_sk", "dim_municipality", "mun_sk"),
-    ("fact_demography", "year_sk", "dim_year", "year_sk"),
-    ("fact_land_use", "parish_sk", "dim_parish", "parish_sk"),
-    ("fact_land_use", "land_class_sk", "dim_land_class", "land_class_sk"),
-    ("fact_land_use", "year_sk", "dim_year", "year_sk"),
-    ("dim_parish", "mun_sk", "dim_municipality", "mun_sk"),
-]
-
-CHECK_FOREIGN_KEYS_SQL = f"WITH {WAREHOUSE_CTES}\n" + "\nUNION ALL\n".join(
-    f"SELECT '{c}.{fk}' AS link, "
-    f"count(*) FILTER (WHERE x.{fk} IS NOT NULL AND NOT EXISTS "
-    f"(SELECT 1 FROM {p} y WHERE y.{pk} = x.{fk})) AS orphans, "
-    f"count(*) FILTER (WHERE x.{fk} IS NULL) AS null_keys FROM {c} x"
-    for c, fk, p, pk in _LINKS)
-
-
-def _fanout(lookup: str, table: str, column: str, key: str) -> str:
-    return (f"SELECT '{lookup}' AS lookup, min({column}) AS lookup_value, count(*) AS members "
-            f"FROM {table} WHERE {column} IS NOT NULL GROUP BY {key} HAVING count(*) >= 2")
-
-
-CHECK_LOOKUP_FANOUT_SQL = f"WITH {WAREHOUSE_CTES}\n" + "\nUNION ALL\n".join([
-    _fanout("crime_description", "dim_crime", "description", _fold("description")),
-    _fanout("municipality_name", "dim_municipality", "municipality", _name("municipality")),
-    _fanout("mun_code", "dim_municipality", "mun_code", "rtrim(mun_code)"),
-    _fanout("post_parish", "dim_post", "parish_code", "rtrim(parish_code)"),
-    _fanout("staffing_parish", "police_staffing", "parish_code", "rtrim(parish_code)"),
-    _fanout("parish_code", "dim_parish", "parish_code", "rtrim(parish_code)"),
-])

@@ -30,9 +30,8 @@ import time
 import uuid
 from collections.abc import Callable
 import threading
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +46,7 @@ from regiostat.schemas import (
     warehouse_width,
 )
 from regiostat.session import materialize, warehouse_root
-from regiostat.sources.tables import Inputs, table_path
+from regiostat.sources.tables import Inputs, read_or_empty, table_path
 
 #: Tables of a load, in the order the steps build them.
 TABLES = (
@@ -106,12 +105,15 @@ _BUILDERS: dict[str, Callable[["Warehouse"], DataFrame]] = {
 }
 
 
-def closure(names) -> list[str]:
-    """``names`` and everything they are built from, in build order."""
+def closure(names, exists: Callable[[str], bool] = lambda name: False) -> list[str]:
+    """``names`` and everything they are built from, in build order.
+
+    What only tables that exist already are built from is left out.
+    """
     seen: list[str] = []
 
     def visit(name: str) -> None:
-        for dep in DEPENDS[name]:
+        for dep in () if exists(name) else DEPENDS[name]:
             visit(dep)
         if name not in seen:
             seen.append(name)
@@ -160,7 +162,8 @@ class Warehouse:
         tables = published_tables(spark, (root or default_root(spark)).rstrip("/"))
         if tables is None:
             raise FileNotFoundError(f"no published warehouse under {root}")
-        return cls(Inputs(spark, input_dir), source=lambda name: spark.read.parquet(tables[name]))
+        return cls(Inputs(spark, input_dir), source=lambda name:
+                   spark.read.parquet(tables[name]) if name in tables else None)
 
     def _stage_small(self, name: str, df: DataFrame) -> DataFrame:
         return materialize(df, name) if name in self.STAGED else df
@@ -180,11 +183,20 @@ class Warehouse:
         raise AttributeError(name)
 
     def prepare(self, *names: str, parallelism: int = 8) -> "Warehouse":
-        """Build ``names`` and what they depend on, independent tables concurrently."""
-        needed = closure(names)
+        """Build ``names`` and what they depend on, independent tables concurrently.
+
+        Tables that exist already are read, and what only they depend on is
+        left alone.  When one table fails, those not yet begun are given up.
+        """
+        needed = closure(names, lambda name: self._source(name) is not None)
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(needed)))) as pool:
-            for future in [pool.submit(self.table, name) for name in needed]:
-                future.result()
+            futures = [pool.submit(self.table, name) for name in needed]
+            try:
+                for future in as_completed(futures):
+                    future.result()
+            except BaseException:
+                pool.shutdown(wait=False, cancel_futures=True)
+                raise
         return self
 
 
@@ -252,14 +264,6 @@ def input_fingerprint(inputs: Inputs, parallelism: int = 8) -> str:
     return uuid.uuid5(uuid.NAMESPACE_OID, "|".join([__version__, *parts])).hex
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read every record folder under ``path`` (none yet: an empty table)."""
-    try:
-        return spark.read.schema(schema).parquet(f"{path}/*")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _append_record(spark: SparkSession, path: str, rows: list[tuple], schema: str) -> None:
     """Add records as a new folder of their own under ``path``.
 
@@ -276,7 +280,7 @@ def default_root(spark: SparkSession) -> str:
 
 def published_tables(spark: SparkSession, root: str) -> dict[str, str] | None:
     """Paths of the newest published version, or None if nothing is published."""
-    commits = _read_or_empty(spark, f"{root}/_commits", _COMMIT_SCHEMA)
+    commits = read_or_empty(spark, f"{root}/_commits/*", _COMMIT_SCHEMA)
     latest = commits.orderBy(F.col("committed_at").desc()).limit(1).collect()
     return json.loads(latest[0]["tables"]) if latest else None
 
@@ -302,7 +306,7 @@ def run_load(spark: SparkSession, input_dir: str, root: str | None = None,
     inputs = Inputs(spark, input_dir)
     fingerprint = input_fingerprint(inputs)
 
-    commits = _read_or_empty(spark, f"{root}/_commits", _COMMIT_SCHEMA) \
+    commits = read_or_empty(spark, f"{root}/_commits/*", _COMMIT_SCHEMA) \
         .where(F.col("fingerprint") == fingerprint).limit(1).collect()
     if commits:
         return spark.createDataFrame(json.loads(commits[0]["report"]), _REPORT_SCHEMA)
@@ -310,7 +314,7 @@ def run_load(spark: SparkSession, input_dir: str, root: str | None = None,
     load_dir = f"{root}/loads/{fingerprint}"
     steps_path = f"{load_dir}/_steps"
     done = {r["table_name"]: (r["path"], r["rows"])
-            for r in _read_or_empty(spark, steps_path, _STEP_SCHEMA).collect()}
+            for r in read_or_empty(spark, f"{steps_path}/*", _STEP_SCHEMA).collect()}
     attempt = f"{load_dir}/attempt-{uuid.uuid4().hex}"
     paths = {name: path for name, (path, _) in done.items()}
     rows = {name: int(count) for name, (_, count) in done.items()}
@@ -320,9 +324,12 @@ def run_load(spark: SparkSession, input_dir: str, root: str | None = None,
         return spark.read.parquet(paths[name]) if name in done else None
 
     def store(name: str, df: DataFrame) -> DataFrame:
-        if name not in TABLES:
-            return materialize(df, name)
         path = f"{attempt}/{name}"
+        if name not in TABLES:
+            # Recorded like the tables, so that a resumed load needn't build it again.
+            df.write.parquet(path)
+            _append_record(spark, steps_path, [(name, path, 0, time.time())], _STEP_SCHEMA)
+            return spark.read.parquet(path)
         schema = WAREHOUSE_SCHEMAS[name]
         # The row count is observed while the table is written, not by a second scan.
         observed = Observation(f"{name}-{uuid.uuid4().hex}")
@@ -344,6 +351,7 @@ def run_load(spark: SparkSession, input_dir: str, root: str | None = None,
     report = [(name, rows[name], violations[name], ok) for name in TABLES]
     if ok:
         _append_record(spark, f"{root}/_commits",
-                       [(fingerprint, time.time(), json.dumps(paths), json.dumps(report))],
+                       [(fingerprint, time.time(), json.dumps({name: paths[name] for name in TABLES}),
+                         json.dumps(report))],
                        _COMMIT_SCHEMA)
     return spark.createDataFrame(report, _REPORT_SCHEMA)

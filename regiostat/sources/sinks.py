@@ -12,12 +12,12 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regiostat.operators.relational import conform_types
+from regiostat.sources.tables import read_or_empty
 
 _VERSION_LOG = "version long, path string, written_at double"
 
@@ -44,10 +44,7 @@ def append_by_name(df: DataFrame, path: str, columns: list[str], schema: T.Struc
 
 
 def _versions(spark: SparkSession, root: str) -> list:
-    try:
-        return spark.read.schema(_VERSION_LOG).parquet(f"{root}/_versions/*").collect()
-    except AnalysisException:
-        return []
+    return read_or_empty(spark, f"{root}/_versions/*", _VERSION_LOG).collect()
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:

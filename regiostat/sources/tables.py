@@ -8,7 +8,9 @@ the projection and any filters reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from regiostat.schemas import INPUT_SCHEMAS
 
@@ -76,3 +78,16 @@ class Inputs:
         if name in INPUT_SCHEMAS:
             return self[name]
         raise AttributeError(name)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The table at ``path``, or an empty one where nothing has been written yet.
+
+    Any other error of the read is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

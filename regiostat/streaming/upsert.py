@@ -1,32 +1,30 @@
 """Idempotent upserts of monthly parcel batches into a keyed totals table.
 
-The target is a sequence of immutable versions plus a merge log.  A merge
-reads the newest version, aggregates the rows of the batches not yet in the
-log (one partially aggregated pass), full-outer-joins the two on the key,
-writes the result as a new version and then appends one log record naming
-that version and the batches it merged.  The log record is the commit: a
-merge stopped before it leaves the previous version current, and a batch
-already in the log is skipped, so merging it again changes nothing.
-Merging several pending months in one pass gives the same totals as merging
-them one by one in month order, because counts and sums add up and the
-last batch is a maximum.
+The target keeps what each month contributes to each key.  Merging a month
+replaces its contribution, so a month merged again changes nothing unless its
+rows have changed, and rows that arrive after their month was first merged are
+counted when it is merged again.  Only the merged months are written.
+
+A merge appends one log record that names its months and their files.  The
+record is the commit: a merge stopped before it leaves the target as it was.
+Readers take each month from the newest record that names it and add the
+months up per key.
 """
 
 from __future__ import annotations
 
-import json
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiostat.sources.tables import read_or_empty
 from regiostat.streaming.parcels import PARCEL_KEYS, parcel_key_columns
 
-_LOG_SCHEMA = "version long, path string, batches string, committed_at double"
-_TARGET_SCHEMA = ("parish_code string, land_class_key string, year double, rows long, "
-                  "area_km2 double, last_batch timestamp")
+_LOG_SCHEMA = "version long, path string, batch string, committed_at double"
+_PART_SCHEMA = ("parish_code string, land_class_key string, year double, rows long, "
+                "area_km2 double, last_batch timestamp, batch string, part string")
 
 
 def utc_month_start(ts: Column, session_time_zone: str) -> Column:
@@ -36,73 +34,65 @@ def utc_month_start(ts: Column, session_time_zone: str) -> Column:
                             F.lit(0), F.lit("UTC"))
 
 
-def _read_log(spark: SparkSession, root: str) -> list:
-    try:
-        return spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/_log/*").collect()
-    except AnalysisException:
-        return []
-
-
-def current_target(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed version of the target (empty before the first merge)."""
-    log = _read_log(spark, root)
-    if not log:
-        return spark.createDataFrame([], _TARGET_SCHEMA)
-    newest = max(log, key=lambda r: r["version"])
-    return spark.read.schema(_TARGET_SCHEMA).parquet(newest["path"])
+def _newest_parts(spark: SparkSession, root: str) -> dict[str, str]:
+    """Per merged month, the folder that holds its contribution."""
+    log = read_or_empty(spark, f"{root.rstrip('/')}/_log/*", _LOG_SCHEMA).collect()
+    return {r["batch"]: r["path"] for r in sorted(log, key=lambda r: r["version"])}
 
 
 def merged_batches(spark: SparkSession, root: str) -> set:
     """Month starts (as ISO text) of every batch already merged."""
-    out: set = set()
-    for record in _read_log(spark, root):
-        out.update(json.loads(record["batches"]))
-    return out
+    return set(_newest_parts(spark, root))
+
+
+def current_target(spark: SparkSession, root: str) -> DataFrame:
+    """The target: totals per key over all merged months (empty before the first merge)."""
+    newest = _newest_parts(spark, root)
+    if newest:
+        # One row per merged month.
+        current = F.broadcast(spark.createDataFrame(
+            [(path.rsplit("/", 1)[1], batch) for batch, path in newest.items()],
+            "part string, batch string"))
+        parts = spark.read.schema(_PART_SCHEMA).parquet(*sorted(set(newest.values()))) \
+            .join(current, ["part", "batch"], "left_semi")
+    else:
+        parts = spark.createDataFrame([], _PART_SCHEMA)
+    return parts.groupBy(*PARCEL_KEYS).agg(F.sum("rows").alias("rows"),
+                                           F.sum("area_km2").alias("area_km2"),
+                                           F.max("last_batch").alias("last_batch"))
 
 
 def merge_parcel_batches(parcels: DataFrame, root: str, batches: list[str] | None = None
                          ) -> DataFrame:
-    """Merge the monthly batches of ``parcels`` not merged yet; return the current target.
+    """Merge monthly batches of ``parcels`` into the target at ``root``, and return it.
 
-    ``batches`` restricts the merge to those month starts (ISO text,
-    ``YYYY-MM-01 00:00:00``); by default every pending month is merged.
+    A batch is all rows received in a UTC month, so ``parcels`` must hold all
+    rows known of the months it is merged for.  ``batches`` names those months
+    (ISO text, ``YYYY-MM-01 00:00:00``; by default all in ``parcels``).  Rows
+    without a time of arrival form a batch named ``unknown``.
     """
     spark = parcels.sparkSession
     root = root.rstrip("/")
     tz = spark.conf.get("spark.sql.session.timeZone")
     month = utc_month_start(F.col("received_at"), tz)
-    month_text = F.date_format(F.convert_timezone(F.lit(tz), F.lit("UTC"),
-                                                  month.cast("timestamp_ntz")),
-                               "yyyy-MM-dd HH:mm:ss")
-    tagged = parcels.withColumn("__batch", month).withColumn("__batch_text", month_text)
-    done = merged_batches(spark, root)
-    pending = tagged.where(~F.col("__batch_text").isin(*done)) if done else tagged
+    name = F.date_format(F.convert_timezone(F.lit(tz), F.lit("UTC"), month.cast("timestamp_ntz")),
+                         "yyyy-MM-dd HH:mm:ss")
+    tagged = parcels.withColumns({"last_batch": month,
+                                  "batch": F.coalesce(name, F.lit("unknown"))})
     if batches is not None:
-        pending = pending.where(F.col("__batch_text").isin(*batches))
+        tagged = tagged.where(F.col("batch").isin(*batches))
+    parts = tagged.groupBy(*parcel_key_columns(), "last_batch", "batch").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("area_km2"), F.lit(0.0)).alias("area_km2"))
+    part = uuid.uuid4().hex
+    path = f"{root}/parts/{part}"
+    parts.select(*PARCEL_KEYS, "rows", "area_km2", "last_batch", "batch",
+                 F.lit(part).alias("part")).write.parquet(path)
     # The number of months is bounded by the arrival span, so the list is small.
-    months = sorted(r[0] for r in pending.select("__batch_text").distinct().collect())
-    if not months:
-        return current_target(spark, root)
-
-    incoming = (pending.groupBy(*parcel_key_columns())
-                .agg(F.count(F.lit(1)).alias("__rows"), F.sum("area_km2").alias("__km2"),
-                     F.max("__batch").alias("__last")))
-    target = current_target(spark, root)
-    on = [target[k].eqNullSafe(incoming[k]) for k in PARCEL_KEYS]
-    joined = target.join(incoming, on, "full")
-    merged = joined.select(
-        *[F.coalesce(target[k], incoming[k]).alias(k) for k in PARCEL_KEYS],
-        (F.coalesce(target["rows"], F.lit(0)) + F.coalesce(F.col("__rows"), F.lit(0)))
-        .cast("long").alias("rows"),
-        (F.coalesce(target["area_km2"], F.lit(0.0)) + F.coalesce(F.col("__km2"), F.lit(0.0)))
-        .alias("area_km2"),
-        F.greatest(target["last_batch"], F.col("__last")).alias("last_batch"))
-
-    log = _read_log(spark, root)
-    version = max((r["version"] for r in log), default=0) + 1
-    path = f"{root}/versions/v{version:06d}-{uuid.uuid4().hex}"
-    merged.write.parquet(path)
-    record = [(version, path, json.dumps(months), time.time())]
-    spark.createDataFrame(record, _LOG_SCHEMA).coalesce(1).write \
-        .parquet(f"{root}/_log/{version:06d}-{uuid.uuid4().hex}")
-    return spark.read.schema(_TARGET_SCHEMA).parquet(path)
+    months = sorted(r[0] for r in spark.read.schema(_PART_SCHEMA).parquet(path)
+                    .select("batch").distinct().collect())
+    if months:
+        now = time.time()
+        spark.createDataFrame([(time.time_ns(), path, m, now) for m in months], _LOG_SCHEMA) \
+            .coalesce(1).write.parquet(f"{root}/_log/{time.time_ns():020d}-{uuid.uuid4().hex}")
+    return current_target(spark, root)

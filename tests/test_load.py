@@ -6,7 +6,9 @@ import uuid
 
 import pytest
 
-from regiostat.plans.warehouse import TABLES, published_tables, read_published, run_load
+from regiostat.plans.warehouse import (
+    TABLES, closure, published_tables, read_published, run_load,
+)
 from tests.compare import assert_same_rows
 from tests.test_golden_warehouse import INPUTS, write_inputs
 
@@ -89,3 +91,10 @@ def test_reports_can_read_the_published_warehouse(spark, folder):
     rates = [crime.crime_rate_per_1000(w.fact_crime, w.dim_municipality, w.dim_year,
                                        w.population_long).collect() for w in (published, built)]
     assert_same_rows(rates[0], rates[1], "rates")
+
+
+def test_a_resumed_load_leaves_what_finished_tables_are_built_from():
+    done = set(TABLES) - {"fact_crime"}
+    assert "parcel_totals" in closure(TABLES)
+    assert "parcel_totals" not in closure(TABLES, done.__contains__)
+    assert set(closure(TABLES, done.__contains__)) == set(TABLES)

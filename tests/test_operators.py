@@ -59,14 +59,14 @@ def test_ratios_round_half_away_and_zero_divisor_raises(spark):
 
 # --- surrogate keys -----------------------------------------------------------
 
-@pytest.mark.parametrize("single_task_rows", [0, 1_000_000])
-def test_surrogate_keys_follow_the_order_under_any_partitioning(spark, single_task_rows):
+@pytest.mark.parametrize("num_partitions", [None, 7])
+def test_surrogate_keys_follow_the_order_under_any_partitioning(spark, num_partitions):
     rnd = random.Random(7)
     rows = [(rnd.choice([None, "a", "b", "B", "é", "z"]), rnd.randint(0, 40) if rnd.random() > .1
              else None, rnd.random()) for _ in range(3000)]
     df = spark.createDataFrame(rows, "s string, n int, x double").repartition(13)
-    keyed = surrogate_key(df, "sk", ["s", "n", "x"], num_partitions=7,
-                          single_task_rows=single_task_rows).collect()
+    keyed = surrogate_key(df, "sk", ["s", "n", "x"],
+                          num_partitions=num_partitions).collect()
     assert sorted(r["sk"] for r in keyed) == list(range(1, len(rows) + 1))
 
     def order(r):
@@ -109,7 +109,7 @@ def test_gap_sessions_match_brute_force_with_a_hot_key(spark):
     rows += [("edge", base), ("edge", base + dt.timedelta(minutes=30)),
              ("edge", base + dt.timedelta(minutes=60, microseconds=1))]
     df = spark.createDataFrame(rows, "k string, ts timestamp")
-    got = gap_sessions(df, "k", "ts", 30 * 60, num_partitions=9).collect()
+    got = gap_sessions(df, "k", "ts", 30 * 60, bucket_seconds=3600).collect()
     want = _brute_sessions(rows, dt.timedelta(minutes=30))
     assert_same_rows(got, want, "sessions")
 
@@ -119,7 +119,7 @@ def test_gap_sessions_match_brute_force_with_a_hot_key(spark):
 def test_connected_components_match_union_find(spark):
     rnd = random.Random(5)
     edges = [(f"n{rnd.randint(0, 300):03d}", f"n{rnd.randint(0, 300):03d}") for _ in range(250)]
-    edges += [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(60)]  # a long chain
+    edges += [(f"c{i:04d}", f"c{i + 1:04d}") for i in range(1200)]  # a long chain
     parent: dict = {}
 
     def find(x):

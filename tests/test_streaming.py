@@ -96,6 +96,11 @@ def test_monthly_merge_is_idempotent_and_order_free(spark, folder):
 
     again = merge_parcel_batches(parcels, root, batches=[months[1]]).collect()
     assert_same_rows(again, one_by_one, "re-merge")
+    part = parcels.where("year = 2011 or year is null")
+    early = f"{folder}/early"
+    merge_parcel_batches(part, early)
+    merge_parcel_batches(parcels, early, batches=months[:2])
+    assert_same_rows(merge_parcel_batches(parcels, early).collect(), one_by_one, "late rows")
     expected_rows = sum(r["rows"] for r in one_by_one)
     assert expected_rows == parcels.count()
 
@@ -104,9 +109,11 @@ def test_parcel_split_writes_clean_and_quarantined_rows(spark, folder):
     parcels = spark.createDataFrame(_parcels(200, 6), INPUT_SCHEMAS["land_parcels"])
     population = spark.createDataFrame([("010101", "A", 2011, 10), ("010102", "B", 2011, 5)],
                                        "geo_code string, name string, year int, population int")
-    clean, quarantined = write_parcel_split(parcels, population, f"{folder}/split")
-    q = spark.read.parquet(quarantined)
-    c = spark.read.parquet(clean)
+    c, q = write_parcel_split(parcels, population, f"{folder}/split")
+    for some, name in ((c, "clean"), (q, "bad")):
+        again = write_parcel_split(some.select(*parcels.columns), population, f"{folder}/{name}")
+        assert [part.count() for part in again] == [c.count() * (name == "clean"),
+                                                    q.count() * (name == "bad")]
     assert c.count() + q.count() == 200
     assert c.where(F.col("reason").isNotNull()).count() == 0
     assert set(r[0] for r in q.select("reason").distinct().collect()) <= {
