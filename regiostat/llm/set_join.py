@@ -51,6 +51,8 @@ BAND_RATIO = 1.45
 #: Sets of one bucket that a task compares with each other at most (twice).
 BUCKET_SETS = 4096
 _SKETCH_BITS = 512
+#: Bytes of wide sketches sent to every task at most; beyond that pairs are compared in full.
+WIDE_SKETCH_BYTES = 50_000_000
 
 
 class Band(NamedTuple):
@@ -85,17 +87,23 @@ def allocate(percent: int, low: int, high: int, sets: int) -> Band:
     needed = most_differences(percent, 2 * high) + 1
     size = (low + high) / 2
 
+    def empties(exact: int, share: float) -> float:
+        return max(exact * math.exp(-share), 1e-12)
+
     def cost(fuzzy: int, spare: int) -> float:
         exact = needed - 2 * fuzzy + spare
         share = size / (needed + spare)
         entries = exact + fuzzy * (2 * share + 1)
-        mean = exact * math.exp(-share)
-        too_empty = max(0.0, 1 - sum(math.exp(-mean) * mean ** k / math.factorial(k)
+        mean = empties(exact, share)
+        too_empty = max(0.0, 1 - sum(math.exp(k * math.log(mean) - mean - math.lgamma(k + 1))
                                      for k in range(spare + 1)))
         bare = math.exp(-2 * share) * (1 + 2 * share)
         return entries + sets * (too_empty ** 2 + fuzzy * bare ** 2)
 
-    fuzzy, spare = min(((f, e) for f in {0, needed // 4, needed // 2} for e in range(9)),
+    # A long text has many segments, and so some empty ones: the spare ones grow with them.
+    mean = empties(needed, size / needed)
+    spares = {*range(9), *(math.ceil(mean + k * math.sqrt(mean)) for k in range(1, 9))}
+    fuzzy, spare = min(((f, e) for f in {0, needed // 4, needed // 2} for e in sorted(spares)),
                        key=lambda x: cost(*x))
     return Band(low, high, needed - 2 * fuzzy + spare, fuzzy, spare)
 
@@ -227,6 +235,48 @@ def _allowed(percent: int, a: str, b: str):
     return F.floor((100 - percent) * (F.col(a) + F.col(b)) / F.lit(100 + percent))
 
 
+def _wide_sketch(elements: np.ndarray) -> np.ndarray:
+    """Parities of the elements in about as many cells as there are elements."""
+    cells = 1 << max(6, (len(elements) - 1).bit_length())
+    places = (mix(elements.astype(np.int64).view(np.uint64), seed=23) % np.uint64(cells))
+    return np.packbits(np.bincount(places.astype(np.int64), minlength=cells) & 1,
+                       bitorder="little")
+
+
+def _not_ruled_out(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may be linked by sketches as wide as the sets, which suit long texts too."""
+    if (sets.agg(F.sum(F.size("elements"))).first()[0] or 0) / 4 > WIDE_SKETCH_BYTES:
+        return pairs
+
+    def shrink(batches):
+        for batch in batches:
+            lists = [x.values.to_numpy() for x in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(x) for x in lists], pa.int64()),
+                 pa.array([_wide_sketch(x).tobytes() for x in lists], pa.binary())],
+                ["name", "size", "sketch"])
+
+    rows = sets.select("name", "elements").mapInArrow(
+        shrink, "name long, size long, sketch binary").toPandas()
+    sent = pairs.sparkSession.sparkContext.broadcast(
+        {n: (k, bytes(b)) for n, k, b in zip(rows["name"], rows["size"], rows["sketch"])})
+
+    def possible(a: int, b: int) -> bool:
+        (m, x), (n, y) = sorted((sent.value[a], sent.value[b]), key=lambda v: len(v[1]))
+        x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+        while len(y) > len(x):
+            y = y[:len(y) // 2] ^ y[len(y) // 2:]
+        return np.bitwise_count(x ^ y).sum() <= most_differences(percent, m + n)
+
+    def read(batches):
+        for batch in batches:
+            kept = [possible(a, b) for a, b in zip(batch.column(0).to_pylist(),
+                                                   batch.column(1).to_pylist())]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return pairs.select("a", "b").mapInArrow(read, "a long, b long")
+
+
 def _links(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, words: int, percent: int
            ) -> DataFrame:
     """Of the pairs ``(a, b)`` of set names, those that are linked, compared in full."""
@@ -246,6 +296,7 @@ def _links(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, words: int,
     sets = materialize(
         rows_with_keys(texts.select("text_key", "text"), keys, "text_key").select("text")
         .mapInArrow(read, "name long, elements array<long>").dropDuplicates(["name"]), "sets")
+    pairs = _not_ruled_out(pairs, sets, percent)
     common = F.size(F.array_intersect("x", "y"))
     union = F.size("x") + F.size("y") - common
     return (pairs.join(sets.select(F.col("name").alias("a"), F.col("elements").alias("x")), "a")
