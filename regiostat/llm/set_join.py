@@ -51,8 +51,10 @@ BAND_RATIO = 1.45
 #: Sets of one bucket that a task compares with each other at most (twice).
 BUCKET_SETS = 4096
 _SKETCH_BITS = 512
-#: Bytes of wide sketches sent to every task at most; beyond that pairs are compared in full.
-WIDE_SKETCH_BYTES = 50_000_000
+#: Bytes of sets in a block when pairs are compared; a task holds two blocks.
+BLOCK_BYTES = 32_000_000
+#: Few sets are dealt into as many blocks, so that several tasks share their pairs.
+LEAST_BLOCKS = 4
 
 
 class Band(NamedTuple):
@@ -238,48 +240,71 @@ def _allowed(percent: int, a: str, b: str):
 def _wide_sketch(elements: np.ndarray) -> np.ndarray:
     """Parities of the elements in about as many cells as there are elements."""
     cells = 1 << max(6, (len(elements) - 1).bit_length())
-    places = (mix(elements.astype(np.int64).view(np.uint64), seed=23) % np.uint64(cells))
+    places = mix(elements, seed=23) % np.uint64(cells)
     return np.packbits(np.bincount(places.astype(np.int64), minlength=cells) & 1,
                        bitorder="little")
 
 
-def _not_ruled_out(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that may be linked by sketches as wide as the sets, which suit long texts too."""
-    if (sets.agg(F.sum(F.size("elements"))).first()[0] or 0) / 4 > WIDE_SKETCH_BYTES:
-        return pairs
+def _sketches_allow(percent: int, a: tuple[int, np.ndarray], b: tuple[int, np.ndarray]) -> bool:
+    """Whether two sets, given as size and wide sketch, may be linked."""
+    (m, x), (n, y) = sorted((a, b), key=lambda v: len(v[1]))
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return np.bitwise_count(x ^ y).sum() <= most_differences(percent, m + n)
+
+
+def _linked(percent: int, a: tuple[int, np.ndarray], b: tuple[int, np.ndarray]) -> bool:
+    """Whether two sets, given as size and sorted elements, are linked."""
+    (m, x), (n, y) = a, b
+    x, y = x.view(np.uint64), y.view(np.uint64)
+    common = np.count_nonzero(y[np.minimum(np.searchsorted(y, x), n - 1)] == x)
+    return 100 * common >= percent * (m + n - common)
 
-    def shrink(batches):
-        for batch in batches:
-            lists = [x.values.to_numpy() for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(x) for x in lists], pa.int64()),
-                 pa.array([_wide_sketch(x).tobytes() for x in lists], pa.binary())],
-                ["name", "size", "sketch"])
-
-    rows = sets.select("name", "elements").mapInArrow(
-        shrink, "name long, size long, sketch binary").toPandas()
-    sent = pairs.sparkSession.sparkContext.broadcast(
-        {n: (k, bytes(b)) for n, k, b in zip(rows["name"], rows["size"], rows["sketch"])})
-
-    def possible(a: int, b: int) -> bool:
-        (m, x), (n, y) = sorted((sent.value[a], sent.value[b]), key=lambda v: len(v[1]))
-        x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
-        while len(y) > len(x):
-            y = y[:len(y) // 2] ^ y[len(y) // 2:]
-        return np.bitwise_count(x ^ y).sum() <= most_differences(percent, m + n)
+
+def _passing(pairs: DataFrame, sets: DataFrame, content: str, percent: int, test) -> DataFrame:
+    """Pairs whose two sets pass ``test`` by their column ``content``.
+
+    The sets are dealt into blocks of about :data:`BLOCK_BYTES`.  A task gets
+    the pairs between two blocks, and once each the sets that occur in them.
+    """
+    blocks = LEAST_BLOCKS + (sets.agg(F.sum(F.length(content))).first()[0] or 0) // BLOCK_BYTES
+    one, other = (F.pmod(F.xxhash64(c), F.lit(blocks)) for c in ("a", "b"))
+    pairs = pairs.select((F.least(one, other) * blocks + F.greatest(one, other)).alias("cell"),
+                         "a", "b")
+    needed = (pairs.select("cell", F.col("a").alias("name"))
+              .union(pairs.select("cell", "b")).distinct()
+              .join(sets.select("name", "size", F.col(content).alias("content")), "name")
+              .select("cell", F.col("name").alias("a"), "size", "content"))
 
     def read(batches):
+        cell, held = None, {}
         for batch in batches:
-            kept = [possible(a, b) for a, b in zip(batch.column(0).to_pylist(),
-                                                   batch.column(1).to_pylist())]
-            yield batch.filter(pa.array(kept, pa.bool_()))
+            content, found = batch.column("content"), []
+            for i, (at, a, b, size) in enumerate(zip(*(batch.column(c).to_pylist()
+                                                       for c in ("cell", "a", "b", "size")))):
+                if at != cell:
+                    cell, held = at, {}
+                if b is None:
+                    held[a] = size, np.frombuffer(content[i].as_py(), np.uint8)
+                elif test(percent, held[a], held[b]):
+                    found.append((a, b))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)],
+                                                 ["a", "b"])
 
-    return pairs.select("a", "b").mapInArrow(read, "a long, b long")
+    # The sets of a cell come before its pairs.
+    return (needed.unionByName(pairs, allowMissingColumns=True).repartition("cell")
+            .sortWithinPartitions("cell", F.col("b").asc_nulls_first())
+            .mapInArrow(read, "a long, b long"))
 
 
 def _links(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, words: int, percent: int
            ) -> DataFrame:
-    """Of the pairs ``(a, b)`` of set names, those that are linked, compared in full."""
+    """Of the pairs ``(a, b)`` of set names, those that are linked.
+
+    Sketches as wide as the sets, which suit long texts too, rule most others
+    out; what they leave is compared in full.
+    """
     pairs = materialize(pairs, "set-pairs")
     wanted = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()
     keys = (profiles.select("name", "text_key").join(wanted, "name")
@@ -288,21 +313,21 @@ def _links(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, words: int,
     def read(batches):
         for batch in batches:
             for _, sets, at, names in _named_sets(batch, words):
+                each = [sets[a:b] for a, b in zip(at[:-1], at[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names), pa.ListArray.from_arrays(at.astype(np.int32),
-                                                                sets.view(np.int64))],
-                    ["name", "elements"])
+                    [pa.array(names), pa.array(np.diff(at)),
+                     pa.array([_wide_sketch(x).tobytes() for x in each], pa.binary()),
+                     pa.array([x.tobytes() for x in each], pa.binary())],
+                    ["name", "size", "sketch", "elements"])
 
     sets = materialize(
         rows_with_keys(texts.select("text_key", "text"), keys, "text_key").select("text")
-        .mapInArrow(read, "name long, elements array<long>").dropDuplicates(["name"]), "sets")
-    pairs = _not_ruled_out(pairs, sets, percent)
-    common = F.size(F.array_intersect("x", "y"))
-    union = F.size("x") + F.size("y") - common
-    return (pairs.join(sets.select(F.col("name").alias("a"), F.col("elements").alias("x")), "a")
-            .join(sets.select(F.col("name").alias("b"), F.col("elements").alias("y")), "b")
-            .where(100 * common >= percent * union).select(F.col("a").alias("src"),
-                                                           F.col("b").alias("dst")))
+        .mapInArrow(read, "name long, size long, sketch binary, elements binary")
+        .dropDuplicates(["name"]), "sets")
+    possible = materialize(_passing(pairs, sets, "sketch", percent, _sketches_allow),
+                           "possible-links")
+    return _passing(possible, sets, "elements", percent, _linked).select(
+        F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
 def _first_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

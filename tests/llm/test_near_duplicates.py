@@ -40,6 +40,7 @@ def test_groups_equal_comparing_all_pairs(spark, words, percent):
 
 def test_buckets_searched_in_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(set_join, "BUCKET_SETS", 3)
+    monkeypatch.setattr(set_join, "BLOCK_BYTES", 5000)
     texts = variants(8)
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in texts.items()], SCHEMA)
     got = set_join.near_duplicates(docs, 3, 80).collect()
