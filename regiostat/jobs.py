@@ -11,14 +11,17 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regiostat.plans import (
-    crime, geospatial, indicators, land, police, population, quality, sheets, warehouse,
+    additions, crime, freshness, geospatial, indicators, land, outlook, police, population, quality,
+    sheets, warehouse,
 )
 from regiostat.plans.warehouse import Warehouse
+from regiostat.schemas import LOG_SCHEMAS, SHEET_ROWS, WAREHOUSE_SCHEMAS
 from regiostat.session import new_scratch_path, warehouse_root
 from regiostat.sources import sinks
-from regiostat.sources.tables import Inputs, stream_location, table_path
+from regiostat.sources.tables import Inputs, scan_table, stream_location, table_path
 from regiostat.streaming import parcels as parcels_stream
 from regiostat.streaming import upsert
 
@@ -127,6 +130,37 @@ def build_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     return warehouse.run_load(spark, base_dir)
 
 
+def append_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored crime dimension after adding a type for every code the catalog lacks."""
+    w = _warehouse(spark, base_dir, "dim_crime")
+    path = f"{_warehouse_dir(spark)}/crime_types/{uuid.uuid4().hex}"
+    sinks.append_by_position(w.dim_crime, path, WAREHOUSE_SCHEMAS["dim_crime"])
+    return additions.add_missing_crime_types(path, w.inputs.crime_counts, w.inputs.crime_catalog)
+
+
+def append_crime_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The crime fact after its newest year was added to a warehouse loaded without it."""
+    inputs = Inputs(spark, base_dir)
+    every_row = inputs.crime_counts
+    year = additions.newest_year(every_row)
+    if year is not None:
+        inputs.crime_counts = every_row.where(~F.col("year").eqNullSafe(F.lit(float(year))))
+    tables = ("dim_crime", "dim_municipality", "dim_year", "fact_crime")
+    w = Warehouse(inputs).prepare(*tables)
+    store = additions.CrimeStore(spark, f"{_warehouse_dir(spark)}/crime_years/{uuid.uuid4().hex}")
+    store.create({name: w.table(name) for name in tables})
+    if year is not None:
+        store.add_year(year, every_row, inputs.crime_catalog)
+    return store.table("fact_crime")
+
+
+def warehouse_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per published version and input: its last change, and the tables a new load would change."""
+    return freshness.warehouse_freshness(*[
+        scan_table(spark, table_path(base_dir, name), LOG_SCHEMAS[name])
+        for name in ("warehouse_versions", "input_writes")])
+
+
 # --- crime reports -----------------------------------------------------------
 
 _RATE_NEEDS = ("fact_crime", "dim_municipality", "dim_year", "population_long")
@@ -199,6 +233,22 @@ def crime_rate_by_density_band(spark: SparkSession, base_dir: str) -> DataFrame:
     return crime.crime_rate_by_density_band(_rates(w), w.population_long, w.inputs.parish_areas)
 
 
+def crime_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected crime events per municipality and class in the forecast years."""
+    w = _warehouse(spark, base_dir, "fact_crime", "dim_crime", "population_long")
+    trend = crime.crime_trend_yoy(w.fact_crime, w.dim_crime, w.dim_municipality, w.dim_year)
+    return outlook.crime_forecast(trend, population.population_forecast_change(w.population_long))
+
+
+def crime_rate_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How indicators and population density together explain the 2011 crime rates."""
+    w = _warehouse(spark, base_dir, *_RATE_NEEDS)
+    return outlook.crime_rate_drivers(
+        _rates(w), w.inputs.indicator_readings,
+        police.security_by_municipality(w.population_long, w.inputs.parish_areas,
+                                        w.inputs.police_staffing))
+
+
 def geospatial_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spatial clusters of municipal crime rates (local Moran's I per year)."""
     w = _warehouse(spark, base_dir, *_RATE_NEEDS)
@@ -370,6 +420,14 @@ def sheet_scan_except(spark: SparkSession, base_dir: str) -> DataFrame:
     return sheets.sheets_except(Inputs(spark, base_dir).sheet_cells)
 
 
+def append_by_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of all exported sheets in one stored table, columns matched by position."""
+    path = f"{_warehouse_dir(spark)}/sheet_rows/{uuid.uuid4().hex}"
+    cells = sheets.sheets_except(Inputs(spark, base_dir).sheet_cells)
+    sinks.append_by_position(sheets.sheet_rows(cells), path, SHEET_ROWS)
+    return spark.read.schema(SHEET_ROWS).parquet(path)
+
+
 def sheet_last_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last filled row of every column of every sheet."""
     return sheets.sheet_last_rows(Inputs(spark, base_dir).sheet_cells)

@@ -47,6 +47,24 @@ def sheet_header_widths(cells: DataFrame) -> DataFrame:
             .agg(F.coalesce(header, F.lit(1)).cast("int").alias("header_width")))
 
 
+def sheet_rows(cells: DataFrame) -> DataFrame:
+    """Rows of every sheet below its header, with their values listed by column position.
+
+    All lists of a sheet are as long as its largest ``col_no``; absent cells
+    are null.  Header names play no part.
+    """
+    sheet = ["workbook", "sheet"]
+    widths = cells.groupBy(*sheet).agg(F.max("col_no").alias("width"))
+    # One shuffle by row serves both aggregations.
+    filled = (cells.where("row_no > 1").repartition(*sheet, "row_no")
+              .groupBy(*sheet, "row_no", "col_no").agg(F.max("value").alias("value"))
+              .groupBy(*sheet, "row_no")
+              .agg(F.map_from_entries(F.collect_list(F.struct("col_no", "value"))).alias("cells")))
+    values = F.transform(F.sequence(F.lit(1), F.col("width")),
+                         lambda i: F.try_element_at("cells", i))
+    return filled.join(widths, sheet).select(*sheet, "row_no", values.alias("values"))
+
+
 def scan_sheet_folder(spark, folder: str, schema, skip: tuple[str, ...] = RESERVED_SHEETS,
                       transform=None, options: dict[str, str] | None = None) -> DataFrame:
     """Read a folder of CSV sheet exports (one file per sheet) except reserved sheets.

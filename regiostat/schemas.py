@@ -41,6 +41,18 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
                            ("value", STR)),
 }
 
+#: Logs of warehouse loads and of writes to their inputs.
+LOG_SCHEMAS: dict[str, T.StructType] = {
+    "warehouse_versions": _struct(("version", STR), ("started_at", T.TimestampType()),
+                                  ("published_at", T.TimestampType())),
+    "input_writes": _struct(("input_table", STR), ("written_at", T.TimestampType()),
+                            ("checksum", STR)),
+}
+
+#: A worksheet row with its values by column position.
+SHEET_ROWS = _struct(("workbook", STR), ("sheet", STR), ("row_no", LONG),
+                     ("values", T.ArrayType(STR)))
+
 #: The inputs of the warehouse load, in load order.
 WAREHOUSE_INPUTS = (
     "crime_counts", "crime_catalog", "indicator_readings", "indicator_catalog",
