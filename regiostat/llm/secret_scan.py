@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regiostat.llm.lookup import rows_with_keys
 from regiostat.session import materialize
 
 #: Kind, what a text must match to be searched, pattern, group that is measured, its least length.
@@ -117,9 +118,13 @@ def randomness(tokens: DataFrame, column: str) -> DataFrame:
 
 
 def random_tokens(tokens: DataFrame, false_share: float) -> DataFrame:
-    """Tokens (``part``) reported as random, by the cutoff of their length class."""
+    """Tokens (``part``) reported as random, by the cutoff of their length class.
+
+    Each different token counts once for the cutoff, however often it was copied,
+    and is reported in all its places or in none.
+    """
     tested = materialize(
-        randomness(tokens, "part").withColumns({
+        randomness(tokens.select("part").distinct(), "part").withColumns({
             "class": F.floor(F.log2(F.length("part").cast("double")) * 2),
             "bin": F.least(F.lit(_BINS - 1), F.floor(F.col("p") * _BINS))}), "tested-tokens")
     counts = tested.groupBy("class", "bin").agg(F.count(F.lit(1)).alias("n"))
@@ -131,7 +136,9 @@ def random_tokens(tokens: DataFrame, false_share: float) -> DataFrame:
     cutoffs = (counts.withColumns({"above": above, "even": even})
                .where(ordinary <= false_share * F.col("above"))
                .groupBy("class").agg(F.min("bin").alias("cutoff")))
-    return tested.join(cutoffs, "class").where("bin >= cutoff")
+    key = F.xxhash64("part").alias("token")
+    accepted = tested.join(cutoffs, "class").where("bin >= cutoff").select(key)
+    return rows_with_keys(tokens.withColumn("token", key), accepted, "token").drop("token")
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
