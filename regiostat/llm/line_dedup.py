@@ -29,12 +29,12 @@ def html_lines(html: Column) -> Column:
 
 
 def drop_boilerplate(pages: DataFrame, host: Column, text: Column, id_col: str = "page_id",
-                     max_ratio: float = 0.2, min_pages: int = 5) -> DataFrame:
+                     max_ratio: float = 0.2, min_pages: int = 2) -> DataFrame:
     """Drop lines found on more than ``max_ratio`` of their host's pages.
 
     Lines compare without surrounding spaces; blank ones are always dropped.
     A line must be on at least ``min_pages`` pages of the host to be dropped,
-    so small sites keep their text.  Returns per page: its id, ``host``,
+    so a site of few pages keeps the lines that it doesn't repeat.  Returns per page: its id, ``host``,
     ``text`` (lines left), ``n_lines`` and ``n_dropped`` (non-blank lines in
     and dropped).  A null text counts as empty; pages with a null host form a
     host of their own.  Repeated rows count as pages each.

@@ -52,6 +52,14 @@ def test_lines_go_by_their_share_of_the_host(spark):
     assert (got[22]["text"], got[22]["n_lines"]) == ("", 0)
 
 
+def test_a_site_of_few_pages_loses_the_lines_it_repeats(spark):
+    pages = spark.createDataFrame([(i, "few", f"menu\nown {i}") for i in range(4)]
+                                  + [(9, "one", "menu\nown")], "page_id int, host string, text string")
+    got = {r["page_id"]: r["text"] for r in
+           line_dedup.drop_boilerplate(pages, F.col("host"), F.col("text")).collect()}
+    assert got == {**{i: f"own {i}" for i in range(4)}, 9: "menu\nown"}
+
+
 def test_html_lines_hide_what_is_not_shown(spark):
     page = "<html><head><title>t</title></head><body><p>a <b>b</b></p><script>x<y</script>" \
            "<!-- c --><li>d<li>e</body></html>"
