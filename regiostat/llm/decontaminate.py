@@ -75,15 +75,15 @@ class Finder:
     def find(self, text: str) -> Iterator[tuple]:
         """Item key, edits and end of the best occurrence, for each item found."""
         best: dict[int, tuple[int, int]] = {}
-        searched: set[tuple[int, int]] = set()
+        searched: set[tuple[int, int, int]] = set()
         for last, (length, owners) in self.automaton.iter(text) if len(self.automaton) else ():
             for number, start in owners:
                 _, item, edits = self.items[number]
                 low = max(0, last + 1 - length - start - edits)
                 high = last + 1 - length - start + len(item) + edits
-                if (number, low) in searched or best.get(number, (1,))[0] == 0:
+                if (number, low, high) in searched or best.get(number, (1,))[0] == 0:
                     continue
-                searched.add((number, low))
+                searched.add((number, low, high))
                 found, end = best_match(item, text[low:high])
                 if found <= edits and (number not in best or found < best[number][0]):
                     best[number] = found, low + end

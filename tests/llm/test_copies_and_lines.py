@@ -75,6 +75,17 @@ def test_edit_distance_equals_the_table_method():
         assert decontaminate.best_match(item, text)[0] == brute.fewest_edits(item, text)
 
 
+def test_a_quoted_later_piece_does_not_hide_an_item_at_the_start():
+    rnd = random.Random(5)
+    item = "".join(rnd.choices("abcdefgh", k=600))
+    edits = int(len(item) * 0.05)
+    parts = [piece for _, piece in decontaminate.pieces(item, edits)]
+    changed = "x" + parts[0][1:] + "".join(parts[1:])
+    # The sixth piece, quoted first, puts the start of its window before the text's.
+    text = parts[5] + " " + changed
+    assert [key for key, *_ in decontaminate.Finder([("i", item)], 0.05).find(text)] == ["i"]
+
+
 def test_items_are_found_up_to_their_edits(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 150)
     rnd = random.Random(4)
