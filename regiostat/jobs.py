@@ -459,6 +459,6 @@ def deduplicated_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_parcel_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert the monthly parcel batches, in month order, into a new keyed totals table."""
+    """Merge the parcel batches of all months, in one write, into a new keyed totals table."""
     root = new_scratch_path(spark, "parcel-totals")
     return upsert.merge_parcel_batches(Inputs(spark, base_dir).land_parcels, root)
