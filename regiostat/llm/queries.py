@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat.llm import (
     decontaminate, exact_copies, language_model, line_dedup, mixing, quality, secret_scan, set_join,
-    sharding, warc,
+    sharding, similarity_search, token_alignment, warc,
 )
 
 SHARDS = 16
@@ -90,3 +92,24 @@ def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
         docs.select(F.struct("doc_id", (_fold("doc_id", 7) == 2).alias("held_out")).alias("key"),
                     "text"), docs.where(_fold("doc_id", 7) != 2), id_col="key")
     return scored.select("key.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five rows with the largest products for every fiftieth embedding."""
+    return similarity_search.largest_products(
+        _table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256.0).select(
+            "query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies meet in each document.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align(_table(spark, base_dir, "documents"),
+                                    os.path.join(folder, "byte_bpe_50k.json"),
+                                    os.path.join(folder, "piece_bpe_32k.model"))
+    written = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.count_links(aligned.withColumn("groups_sha256", written).drop("groups")) \
+        .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
