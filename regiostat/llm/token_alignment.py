@@ -29,11 +29,11 @@ from regiostat.session import materialize
 #: How a byte-level vocabulary's texts are cut before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text that are merged together, about; a longer text makes a block of its own.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 3_000_000
 #: Different words that a worker remembers before it starts afresh.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
 #: Links looked at together.
-LINK_SLICE = 8_000_000
+LINK_SLICE = 2_000_000
 #: Pairs of ids whose counts every executor holds (the most frequent); others are joined.
 BROADCAST_PAIRS = 500_000
 
