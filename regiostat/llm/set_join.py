@@ -11,8 +11,12 @@ How candidates are found (universe partition and pigeonhole):
 * An exact segment spends one difference, a fuzzy one two: it also matches
   when one side has a single extra element, for which its one-deletion
   neighbourhood is indexed.  With ``H + 1`` shares in all, linked sets match
-  in at least one segment.  ``E`` spare segments raise that to ``E + 1``, so
-  a set with at most ``E`` empty exact segments leaves those out of the index.
+  in at least one segment.  ``E`` spare segments raise that to ``E + 1`` exact
+  ones if no fuzzy one matches, so every set leaves its ``E`` smallest exact
+  segments out of the index: of the segments that match, the largest is among
+  the ``E`` smallest of neither set.  Size is the number of elements that aren't
+  common, as far as a sample of the texts tells.  So what is indexed is a subset
+  of segments that a passage which many texts share doesn't fill.
 * :func:`allocate` picks the number of fuzzy and spare segments per band from
   the number of sets there, weighing index entries against chance matches.
 
@@ -50,7 +54,11 @@ from regiostat.session import materialize
 BAND_RATIO = 1.45
 #: Sets of one bucket that a task compares with each other at most (twice).
 BUCKET_SETS = 4096
+#: Texts in the sample that tells which elements are common, about, and how many of them have
+#: such an element at least.  The sample decides what is left out of the index, never what is found.
+SAMPLE_TEXTS, COMMON_TEXTS = 10_000, 10
 _SKETCH_BITS = 512
+_SHARERS, _SHARED = 20, 0.05
 #: Bytes of sets in a block when pairs are compared; a task holds two blocks.
 BLOCK_BYTES = 32_000_000
 #: Few sets are dealt into as many blocks, so that several tasks share their pairs.
@@ -80,43 +88,52 @@ def band_edges(percent: int, largest: int) -> list[int]:
     return edges + [math.ceil(edges[-1] * max(BAND_RATIO, 100 / percent)) + 1]
 
 
+def _sizes(mean: float) -> np.ndarray:
+    """Chance of each number of elements in a segment that holds ``mean`` on average."""
+    k = np.arange(int(mean + 10 * math.sqrt(mean + 1)) + 2)
+    return np.exp(k * math.log(mean) - mean - np.array([math.lgamma(x + 1) for x in k]))
+
+
 def allocate(percent: int, low: int, high: int, sets: int) -> Band:
     """The cheapest cut of a band of ``sets`` sets.
 
-    The cost of a set is its index entries plus the sets it is expected to
-    meet only because both have next to nothing in the same segment.
+    The cost of a set is its index entries plus the sets it is expected to meet
+    without being linked: one in :data:`_SHARERS` has :data:`_SHARED` of its
+    elements, and meets it where a segment holds nothing else.
     """
     needed = most_differences(percent, 2 * high) + 1
     size = (low + high) / 2
 
-    def empties(exact: int, share: float) -> float:
-        return max(exact * math.exp(-share), 1e-12)
-
     def cost(fuzzy: int, spare: int) -> float:
         exact = needed - 2 * fuzzy + spare
         share = size / (needed + spare)
-        entries = exact + fuzzy * (2 * share + 1)
-        mean = empties(exact, share)
-        too_empty = max(0.0, 1 - sum(math.exp(k * math.log(mean) - mean - math.lgamma(k + 1))
-                                     for k in range(spare + 1)))
-        bare = math.exp(-2 * share) * (1 + 2 * share)
-        return entries + sets * (too_empty ** 2 + fuzzy * bare ** 2)
-
-    # A long text has many segments, and so some empty ones: the spare ones grow with them.
-    mean = empties(needed, size / needed)
-    spares = {*range(9), *(math.ceil(mean + k * math.sqrt(mean)) for k in range(1, 9))}
+        chance = _sizes(share)
+        left = np.maximum(np.cumsum(chance) - spare / max(exact, 1), 0)  # of the segments up to each size
+        kept = np.diff(left, prepend=0)
+        meets = exact * (kept * _SHARED ** np.arange(len(kept))).sum()
+        if fuzzy:
+            chance = _sizes(2 * share)
+            k = np.arange(len(chance))
+            meets += fuzzy * (chance * (k + 1) * _SHARED ** np.maximum(k - 1, 0)).sum()
+        return exact - spare + fuzzy * (2 * share + 1) + sets / _SHARERS * meets
+
+    spares = {*range(9), *(needed * k // 20 for k in range(1, 41))}
     fuzzy, spare = min(((f, e) for f in {0, needed // 4, needed // 2} for e in sorted(spares)),
                        key=lambda x: cost(*x))
     return Band(low, high, needed - 2 * fuzzy + spare, fuzzy, spare)
 
 
-def signatures(sets: np.ndarray, at: np.ndarray, which: np.ndarray, number: int, band: Band
-               ) -> tuple[np.ndarray, np.ndarray]:
-    """Index entries of the sets ``which`` in one band: signatures and the sets they are of."""
+def signatures(sets: np.ndarray, at: np.ndarray, which: np.ndarray, number: int, band: Band,
+               common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index entries of the sets ``which`` in one band: signatures and the sets they are of.
+
+    ``common`` tells of each element of ``sets`` whether many texts have it.
+    """
     sizes = np.diff(at)[which]
     owner = np.repeat(np.arange(len(which)), sizes)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    tokens = sets[np.repeat(at[:-1][which], sizes) + within]
+    place = np.repeat(at[:-1][which], sizes) + within
+    tokens = sets[place]
     segments = band.exact + band.fuzzy
     share = (mix(tokens, seed=100 + number) % np.uint64(band.exact + 2 * band.fuzzy)).astype(np.int64)
     segment = np.where(share < band.exact, share, band.exact + (share - band.exact) // 2)
@@ -126,15 +143,17 @@ def signatures(sets: np.ndarray, at: np.ndarray, which: np.ndarray, number: int,
     parts = [np.bincount(cell, weights=(half).astype(np.float64), minlength=cells).astype(np.uint64)
              for half in (value >> np.uint64(32), value & np.uint64(0xFFFFFFFF))]
     total = (parts[0] << np.uint64(32)) + parts[1]
-    empty = (np.bincount(cell, minlength=cells) == 0).reshape(len(which), segments)
-    empty[:, band.exact:] = False
-    empty[empty.sum(axis=1) > band.spare] = False
-    kept = np.flatnonzero(~empty.ravel())
+    kept = np.ones((len(which), segments), bool)
+    if band.spare:
+        held = np.bincount(cell[~common[place]], minlength=cells).reshape(len(which), segments)[:, :band.exact]
+        smallest = np.argsort(np.minimum(held, 32767).astype(np.int16), axis=1, kind="stable")
+        np.put_along_axis(kept, smallest[:, :band.spare], False, axis=1)
+    kept = np.flatnonzero(kept.ravel())
     extra = np.flatnonzero(segment >= band.exact)
     cells_of = np.concatenate([kept, cell[extra]])
     content = np.concatenate([total[kept], total[cell[extra]] - value[extra]])
-    place = (cells_of % segments + 1_000_003 * number).astype(np.uint64)
-    return mix(content + mix(place, seed=13), seed=17), which[cells_of // segments]
+    segment = (cells_of % segments + 1_000_003 * number).astype(np.uint64)
+    return mix(content + mix(segment, seed=13), seed=17), which[cells_of // segments]
 
 
 def _sketch(tokens: np.ndarray) -> np.ndarray:
@@ -171,9 +190,29 @@ def _profiles(texts: DataFrame, words: int) -> DataFrame:
                                   "text_key long, name long, size long, sketch array<long>")
 
 
-def _index(texts: DataFrame, words: int, percent: int, edges: list[int], bands: dict[int, Band]
-           ) -> DataFrame:
+def _common_elements(texts: DataFrame, words: int, number: int) -> np.ndarray:
+    """Sorted shingles that many of the sampled texts have."""
+    def read(batches):
+        seen: set[int] = set()
+        for batch in batches:
+            for _, sets, at, names in _named_sets(batch, words):
+                for name, a, b in zip(names.tolist(), at[:-1], at[1:]):
+                    if name not in seen:
+                        seen.add(name)
+                        yield pa.RecordBatch.from_arrays([pa.array(sets[a:b].view(np.int64))],
+                                                         ["element"])
+
+    sample = texts.where(F.pmod("text_key", F.lit(-(-number // SAMPLE_TEXTS) or 1)) == 0)
+    found = (sample.select("text").mapInArrow(read, "element long").groupBy("element")
+             .agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= COMMON_TEXTS)
+             .select("element").toArrow())
+    return np.sort(found.column("element").to_numpy().view(np.uint64))
+
+
+def _index(texts: DataFrame, words: int, percent: int, edges: list[int], bands: dict[int, Band],
+           common: np.ndarray) -> DataFrame:
     """Index entries ``(signature, name)``; copies read by one task are entered once."""
+    common = np.append(common, np.uint64(0))  # so that every search ends at an element
 
     def read(batches):
         seen: set[int] = set()
@@ -187,13 +226,14 @@ def _index(texts: DataFrame, words: int, percent: int, edges: list[int], bands:
                         fresh.append(i)
                 fresh = np.array(fresh, np.int64)
                 own = np.searchsorted(edges, sizes[fresh], side="right") - 1
+                many = common[np.searchsorted(common[:-1], sets)] == sets
                 # The larger partner of a set may lie in the next band.
                 partner = np.searchsorted(edges, 100 * sizes[fresh] // percent, side="right") - 1
                 for number in np.union1d(own, partner):
                     which = fresh[(own == number) | (partner == number)]
                     if int(number) in bands:
                         signature, owner = signatures(sets, at, which, int(number),
-                                                      bands[int(number)])
+                                                      bands[int(number)], many)
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(signature.view(np.int64)), pa.array(names[owner])],
                             ["signature", "name"])
@@ -364,23 +404,23 @@ def _open_pairs(buckets: DataFrame, sets: DataFrame, links: DataFrame, percent:
                      "name", "component", "size", "sketch"))
 
     def compare(bucket, name, component, size, sketch):
-        found = []
         for step in range(1, len(bucket)):
             same = np.flatnonzero(bucket[step:] == bucket[:-step])
             if not len(same):
-                break
+                return
             i = same[component[same] != component[same + step]]
             allowed = (100 - percent) * (size[i] + size[i + step]) // (100 + percent)
             i = i[np.abs(size[i] - size[i + step]) <= allowed]
             allowed = (100 - percent) * (size[i] + size[i + step]) // (100 + percent)
             gap = np.bitwise_count((sketch[i] ^ sketch[i + step]).view(np.uint64)).sum(axis=1)
             i = i[gap <= allowed]
-            found.append(np.stack([np.minimum(name[i], name[i + step]),
-                                   np.maximum(name[i], name[i + step])], axis=1))
-        return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+            if len(i):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(f(name[i], name[i + step])) for f in (np.minimum, np.maximum)],
+                    ["a", "b"])
 
     def read(batches):
-        rest, sent = None, set()
+        rest = None
         for batch in chain(batches, [None]):
             if batch is not None:
                 rows = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(4)]
@@ -391,13 +431,8 @@ def _open_pairs(buckets: DataFrame, sets: DataFrame, links: DataFrame, percent:
                 continue
             # The last bucket may go on in the next batch.
             end = len(rest[0]) if batch is None else int(np.argmax(rest[0] == rest[0][-1]))
-            pairs = [p for p in map(tuple, compare(*(x[:end] for x in rest)).tolist())
-                     if p not in sent]
-            sent.update(pairs)
+            yield from compare(*(x[:end] for x in rest))
             rest = [x[end:] for x in rest]
-            if pairs:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs)],
-                                                 ["a", "b"])
 
     return (dealt.repartition("bucket").sortWithinPartitions("bucket", "name")
             .mapInArrow(read, "a long, b long").distinct())
@@ -416,7 +451,9 @@ def _members(docs: DataFrame, words: int, percent: int, id_col: str, text_col: s
     counts = sets.groupBy(number.alias("band")).agg(F.count(F.lit(1)).alias("n")).collect()
     bands = {r["band"]: allocate(percent, edges[r["band"]], edges[r["band"] + 1] - 1, r["n"])
              for r in counts}
-    buckets = materialize(_buckets(_index(texts, words, percent, edges, bands)), "set-buckets")
+    common = _common_elements(texts, words, sum(r["n"] for r in counts))
+    buckets = materialize(_buckets(_index(texts, words, percent, edges, bands, common)),
+                          "set-buckets")
     sets = materialize(sets.dropDuplicates(["name"]), "sets")
     links = materialize(_links(_first_pairs(buckets, sets, percent), profiles, texts, words,
                                percent), "set-links")
