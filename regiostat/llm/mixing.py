@@ -142,9 +142,9 @@ def take_copies(docs: DataFrame, weights: list[float], share: float = 1.5, most:
         word_count(F.col(text_col).cast("string")).alias("size"),
         _hash(key_col, text_col, source_col, seed).alias("hash")), "sized-documents")
     limits = materialize(_thresholds(rows, weights, share, most).select(
-        "s", F.col("whole").alias("__whole"), F.col("limit").alias("__limit")), "mix-limits")
+        F.col("s").alias("__source"), F.col("whole").alias("__whole"), F.col("limit").alias("__limit")), "mix-limits")
     taken = F.col("__whole") + (F.col("__hash") < F.col("__limit")).cast("long")
     return (docs.withColumn("__hash", _hash(key_col, text_col, source_col, seed))
-            .join(limits, F.col(source_col).eqNullSafe(F.col("s")))
+            .join(limits, F.col(source_col).eqNullSafe(F.col("__source")))
             .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), taken.cast("int"))))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
