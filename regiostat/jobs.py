@@ -9,12 +9,13 @@ source.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat.plans import (
-    additions, crime, freshness, geospatial, indicators, land, outlook, police, population, quality,
+    additions, clean_load, crime, freshness, geospatial, indicators, land, outlook, police, population, quality,
     sheets, warehouse,
 )
 from regiostat.plans.warehouse import Warehouse
@@ -130,6 +131,15 @@ def build_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     return warehouse.run_load(spark, base_dir)
 
 
+def publish_clean_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish all sound rows of the warehouse; count those set aside by key and reason.
+
+    Publishes under ``<spark.sql.warehouse.dir>/clean_warehouse``, where the
+    table ``quarantine`` holds the rows set aside with their measures.
+    """
+    return clean_load.publish_clean(spark, base_dir, f"{_warehouse_dir(spark)}/clean_warehouse")
+
+
 def append_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored crime dimension after adding a type for every code the catalog lacks."""
     w = _warehouse(spark, base_dir, "dim_crime")
@@ -363,6 +373,25 @@ def submission_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return land.submission_sessions(Inputs(spark, base_dir).land_parcels)
 
 
+def concurrent_parcel_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored parcels after two repairs that ran at the same time: codes and hectares.
+
+    Both start from the same version of a new table under
+    ``<spark.sql.warehouse.dir>/parcels``; the one that is recorded second is
+    repeated on the other's result.  Replaced versions are removed.
+    """
+    root = f"{_warehouse_dir(spark)}/parcels/{uuid.uuid4().hex}"
+    sinks.write_version(Inputs(spark, base_dir).land_parcels, root)
+    start = sinks.newest_version(spark, root)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        repairs = [pool.submit(sinks.rewrite_table, spark, root, repair, start)
+                   for repair in (land.repair_codes, land.repair_hectares)]
+        for repair in repairs:
+            repair.result()
+    sinks.remove_replaced(spark, root)
+    return sinks.read_versioned(spark, root)
+
+
 def quarantine_land_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parcels that cannot be loaded, each with the first reason why.
 
@@ -420,6 +449,17 @@ def sheet_scan_except(spark: SparkSession, base_dir: str) -> DataFrame:
     return sheets.sheets_except(Inputs(spark, base_dir).sheet_cells)
 
 
+def load_sheet_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Figures of all exported sheets under their column headers.
+
+    Cells that are no numbers are written beside them, under a new folder of
+    ``<spark.sql.warehouse.dir>/sheet_numbers``.
+    """
+    target = f"{_warehouse_dir(spark)}/sheet_numbers/{uuid.uuid4().hex}"
+    cells = sheets.sheets_except(Inputs(spark, base_dir).sheet_cells)
+    return sheets.write_sheet_numbers(cells, target)[0]
+
+
 def append_by_position(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of all exported sheets in one stored table, columns matched by position."""
     path = f"{_warehouse_dir(spark)}/sheet_rows/{uuid.uuid4().hex}"

@@ -42,16 +42,27 @@ def primary_key_violations(df: DataFrame, key: list[str] | tuple[str, ...]) -> D
               .where(any_null | (F.col("rows") > 1)))
 
 
+def link_counts(child: DataFrame, links: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per foreign key of ``child``: orphan keys (not null, absent from the parent) and null keys.
+
+    ``links`` maps a key column to its parent table and the key there.  The
+    child is read once, whatever the number of links.
+    """
+    counts = []
+    tagged = child.select(*links)
+    for fk, (parent, pk) in links.items():
+        keys = parent.select(F.col(pk).alias(f"__{fk}")).where(F.col(f"__{fk}").isNotNull()).distinct()
+        tagged = tagged.join(keys, F.col(fk) == F.col(f"__{fk}"), "left")
+        counts.append(F.struct(
+            F.lit(fk).alias("column_name"),
+            F.count(F.when(F.col(fk).isNotNull() & F.col(f"__{fk}").isNull(), 1)).alias("orphans"),
+            F.count(F.when(F.col(fk).isNull(), 1)).alias("null_keys")))
+    return tagged.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
 def foreign_key_counts(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """One row: orphan keys (not null, absent from the parent) and null keys."""
-    parent_keys = parent.select(F.col(pk).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
-    tagged = (child.select(F.col(fk).alias("__fk"))
-              .join(parent_keys.withColumn("__hit", F.lit(True)),
-                    F.col("__fk") == F.col("__pk"), "left"))
-    return tagged.agg(
-        F.count(F.when(F.col("__fk").isNotNull() & F.col("__hit").isNull(), 1)).cast("long")
-        .alias("orphans"),
-        F.count(F.when(F.col("__fk").isNull(), 1)).cast("long").alias("null_keys"))
+    return link_counts(child, {fk: (parent, pk)}).select("orphans", "null_keys")
 
 
 def foreign_key_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:

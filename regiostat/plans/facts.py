@@ -8,7 +8,7 @@ so that validation can see and report them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiostat.functions.numeric import density, headcount_number, rate_per_thousand
@@ -111,21 +111,19 @@ def fact_demography(indicator_readings: DataFrame, dim_indicator: DataFrame,
     return keyed.select("indicator_sk", "mun_sk", "year_sk", "value")
 
 
-def fact_security(population: DataFrame, dim_parish: DataFrame, dim_post: DataFrame,
+def security_rows(population: DataFrame, dim_parish: DataFrame, dim_post: DataFrame,
                   dim_year: DataFrame, police_staffing: DataFrame) -> DataFrame:
-    """Population, density and police per 1,000 inhabitants per parish, post and year.
+    """Keys, population, parish area and headcount text per parish, post and year.
 
     Posts and staffing rows are both looked up by parish code, independently,
     so a parish with k staffing rows gives k * k rows per year, which the
     primary-key check then reports.  One headcount serves all three years.
-    A zero area or population, or a headcount that is not a number, raises.
     """
-    parishes = dim_parish.select(trimmed("parish_code").alias("__code"), "parish_sk",
-                                 F.col("area").alias("__area")).where(F.col("__code").isNotNull())
+    parishes = dim_parish.select(trimmed("parish_code").alias("__code"), "parish_sk", "area") \
+        .where(F.col("__code").isNotNull())
     posts = dim_post.select(trimmed("parish_code").alias("__code"), "post_sk") \
         .where(F.col("__code").isNotNull())
-    staff = police_staffing.select(trimmed("parish_code").alias("__code"),
-                                   F.col("headcount").alias("__headcount")) \
+    staff = police_staffing.select(trimmed("parish_code").alias("__code"), "headcount") \
         .where(F.col("__code").isNotNull())
     years = dim_year.select(F.col("year").alias("__y"), "year_sk").where(F.col("__y").isNotNull())
     keyed = (population.withColumn("__code", trimmed("geo_code")).withColumn("__y", F.col("year"))
@@ -133,8 +131,21 @@ def fact_security(population: DataFrame, dim_parish: DataFrame, dim_post: DataFr
              .join(posts, "__code", "left")
              .join(years, "__y", "left")
              .join(staff, "__code", "left"))
-    pop = F.col("population")
-    return keyed.select(
-        "parish_sk", "post_sk", "year_sk", "population",
-        density(pop, F.col("__area")).alias("density"),
-        rate_per_thousand(headcount_number("__headcount"), pop).alias("police_per_1000"))
+    return keyed.select("parish_sk", "post_sk", "year_sk", "population", "area", "headcount")
+
+
+def security_ratios() -> tuple[Column, Column]:
+    """Density and police per 1,000 inhabitants over :func:`security_rows`.
+
+    A zero area or population, or a headcount that is not a number, raises.
+    """
+    population = F.col("population")
+    return (density(population, F.col("area")).alias("density"),
+            rate_per_thousand(headcount_number("headcount"), population).alias("police_per_1000"))
+
+
+def fact_security(population: DataFrame, dim_parish: DataFrame, dim_post: DataFrame,
+                  dim_year: DataFrame, police_staffing: DataFrame) -> DataFrame:
+    """Population, density and police per 1,000 inhabitants per parish, post and year."""
+    return security_rows(population, dim_parish, dim_post, dim_year, police_staffing).select(
+        "parish_sk", "post_sk", "year_sk", "population", *security_ratios())

@@ -198,3 +198,15 @@ def land_area_conservation(land_parcels: DataFrame, fact_land_use: DataFrame,
     loaded_km2 = F.coalesce(F.col("__loaded"), F.lit(0.0))
     return joined.select("year", "input_km2", loaded_km2.alias("loaded_km2"),
                          (F.col("input_km2") - loaded_km2).alias("difference"))
+
+
+def repair_codes(parcels: DataFrame) -> DataFrame:
+    """Put back the zero that parish and municipality codes lost in front."""
+    code = F.col("parish_code")
+    return parcels.withColumn("parish_code", F.when(
+        F.length(F.rtrim(code)).isin(3, 5), F.concat(F.lit("0"), code)).otherwise(code))
+
+
+def repair_hectares(parcels: DataFrame) -> DataFrame:
+    """Set hectares to 100 times the square kilometres wherever these are known."""
+    return parcels.withColumn("area_ha", F.coalesce(F.col("area_km2") * 100, F.col("area_ha")))

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from regiostat.functions.text import fold_key, name_key, trimmed
 from regiostat.operators.checks import (
-    foreign_key_counts, length_counts, primary_key_counts, rows_with_long_text,
+    length_counts, link_counts, primary_key_counts, rows_with_long_text,
 )
 from regiostat.plans import dimensions as dims
 from regiostat.schemas import (
     FOREIGN_KEYS, INPUT_SCHEMAS, PRIMARY_KEYS, WAREHOUSE_INPUTS, input_width, text_columns,
 )
-from regiostat.session import materialize
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -31,6 +30,11 @@ def input_widths(table: str) -> dict[str, int]:
     return {c: input_width(table, c) for c in text_columns(INPUT_SCHEMAS[table])}
 
 
+def links_of(child: str, table) -> dict:
+    """Foreign keys of a warehouse table with their parents, as ``link_counts`` takes them."""
+    return {fk: (table(parent), pk) for owner, fk, parent, pk in FOREIGN_KEYS if owner == child}
+
+
 def check_lengths(inputs) -> DataFrame:
     """Per text column of the eight inputs: its declared width and the values longer than it."""
     frames = []
@@ -84,12 +88,10 @@ def check_primary_keys(warehouse) -> DataFrame:
 
 
 def check_foreign_keys(warehouse) -> DataFrame:
-    """Per warehouse link: orphan keys and null keys."""
-    facts = {child: materialize(warehouse.table(child), child)
-             for child in {link[0] for link in FOREIGN_KEYS}}
-    frames = [foreign_key_counts(facts[child], fk, warehouse.table(parent), pk)
-              .select(F.lit(f"{child}.{fk}").alias("link"), "orphans", "null_keys")
-              for child, fk, parent, pk in FOREIGN_KEYS]
+    """Per warehouse link: orphan keys and null keys.  Each linking table is read once."""
+    frames = [link_counts(warehouse.table(child), links_of(child, warehouse.table))
+              .select(F.concat(F.lit(f"{child}."), "column_name").alias("link"), "orphans", "null_keys")
+              for child in dict.fromkeys(link[0] for link in FOREIGN_KEYS)]
     return _union(frames)
 
 

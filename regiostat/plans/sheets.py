@@ -79,3 +79,25 @@ def scan_sheet_folder(spark, folder: str, schema, skip: tuple[str, ...] = RESERV
         "sheet", F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1))
     kept = sheets_except(df, skip)
     return transform(kept) if transform is not None else kept
+
+
+def write_sheet_numbers(cells: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Write the cells below the headers, split into numbers and other text, in one pass.
+
+    A number is an optional minus, digits, and optionally a comma or point with
+    the decimals; empty cells and ``-`` are neither.  Returns the numbers with
+    their column's ``header``, and the cells set aside with their ``value``.
+    """
+    column = ["workbook", "sheet", "col_no"]
+    headers = (cells.where("row_no = 1").groupBy(*column).agg(F.max("value").alias("header")))
+    text = F.trim("value")
+    number = F.when(text.rlike(r"^-?[0-9]+([.,][0-9]+)?\z"),
+                    F.translate(text, ",", ".").cast("double"))
+    split = (cells.where((F.col("row_no") > 1) & ~text.isin("", "-"))
+             .join(headers, column, "left")
+             .select("workbook", "sheet", "row_no", "col_no", "header", number.alias("number"), "value")
+             .withColumn("outcome", F.when(F.col("number").isNull(), "text").otherwise("number")))
+    split.write.partitionBy("outcome").parquet(target)
+    written = cells.sparkSession.read.schema(split.schema).parquet(target)
+    return (written.where("outcome = 'number'").drop("outcome", "value"),
+            written.where("outcome = 'text'").drop("outcome", "number"))

@@ -36,13 +36,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat import __version__
-from regiostat.operators.checks import foreign_key_counts, primary_key_counts, rows_with_long_text
+from regiostat.operators.checks import link_counts, primary_key_counts, rows_with_long_text
 from regiostat.operators.relational import conform_types
 from regiostat.plans import dimensions as dims
 from regiostat.plans import facts
+from regiostat.plans import quality
 from regiostat.plans import staging
 from regiostat.schemas import (
-    FOREIGN_KEYS, PRIMARY_KEYS, WAREHOUSE_INPUTS, WAREHOUSE_SCHEMAS, text_columns,
+    PRIMARY_KEYS, WAREHOUSE_INPUTS, WAREHOUSE_SCHEMAS, text_columns,
     warehouse_width,
 )
 from regiostat.session import materialize, warehouse_root
@@ -210,9 +211,9 @@ def _table_violations(name: str, tables: dict[str, DataFrame]) -> int:
     if name in PRIMARY_KEYS:
         row = primary_key_counts(df, PRIMARY_KEYS[name]).first()
         total += row["null_key_rows"] + row["duplicate_key_rows"]
-    for child, fk, parent, pk in FOREIGN_KEYS:
-        if child == name:
-            total += foreign_key_counts(df, fk, tables[parent], pk).first()["orphans"]
+    links = quality.links_of(name, tables.__getitem__)
+    if links:
+        total += link_counts(df, links).agg(F.sum("orphans")).first()[0]
     widths = {c: warehouse_width(c) for c in text_columns(WAREHOUSE_SCHEMAS[name])}
     if widths:
         total += df.where(rows_with_long_text(df, widths)).count()
@@ -293,6 +294,14 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(tables[table])
 
 
+def publish(spark: SparkSession, root: str, fingerprint: str, tables: dict[str, str],
+            report: list[tuple]) -> None:
+    """Make written tables the newest version under ``root``, all with one record."""
+    _append_record(spark, f"{root}/_commits",
+                   [(fingerprint, time.time(), json.dumps(tables), json.dumps(report))],
+                   _COMMIT_SCHEMA)
+
+
 def run_load(spark: SparkSession, input_dir: str, root: str | None = None,
              on_step: Callable[[str], None] | None = None) -> DataFrame:
     """Load, validate and publish the warehouse; return one report row per table.
@@ -350,8 +359,5 @@ def run_load(spark: SparkSession, input_dir: str, root: str | None = None,
     ok = all(v == 0 for v in violations.values())
     report = [(name, rows[name], violations[name], ok) for name in TABLES]
     if ok:
-        _append_record(spark, f"{root}/_commits",
-                       [(fingerprint, time.time(), json.dumps({name: paths[name] for name in TABLES}),
-                         json.dumps(report))],
-                       _COMMIT_SCHEMA)
+        publish(spark, root, fingerprint, {name: paths[name] for name in TABLES}, report)
     return spark.createDataFrame(report, _REPORT_SCHEMA)

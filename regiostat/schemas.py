@@ -76,6 +76,7 @@ WAREHOUSE_WIDTHS: dict[str, int] = {
     "district_code": 2,
     "mun_code": 4,
     "parish_code": 6,
+    "geo_code": 6,
     "post_code": 11,
 }
 
