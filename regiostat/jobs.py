@@ -259,6 +259,30 @@ def crime_rate_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
                                         w.inputs.police_staffing))
 
 
+def similar_municipalities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Municipal crime rates of 2011 beside those of the five most similar municipalities."""
+    w = _warehouse(spark, base_dir, *_RATE_NEEDS)
+    return outlook.similar_municipalities(
+        _rates(w), w.inputs.indicator_readings,
+        police.security_by_municipality(w.population_long, w.inputs.parish_areas,
+                                        w.inputs.police_staffing))
+
+
+def police_staffing_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Police officers per municipality in the forecast years, if staffing followed crime."""
+    w = _warehouse(spark, base_dir, "fact_crime", "dim_crime", "population_long")
+    trend = crime.crime_trend_yoy(w.fact_crime, w.dim_crime, w.dim_municipality, w.dim_year)
+    forecast = outlook.crime_forecast(trend, population.population_forecast_change(w.population_long))
+    return outlook.police_staffing_plan(forecast, police.security_by_municipality(
+        w.population_long, w.inputs.parish_areas, w.inputs.police_staffing))
+
+
+def nearest_police_post(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The police post nearest to each parish, and how far the one that serves it is."""
+    inputs = Inputs(spark, base_dir)
+    return police.nearest_police_post(inputs.parish_locations, inputs.police_staffing)
+
+
 def geospatial_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spatial clusters of municipal crime rates (local Moran's I per year)."""
     w = _warehouse(spark, base_dir, *_RATE_NEEDS)

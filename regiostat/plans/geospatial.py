@@ -59,7 +59,8 @@ def built_up_share(land_parcels: DataFrame) -> DataFrame:
                           .alias("built_up_share"))
 
 
-def _haversine_km(lat1, lon1, lat2, lon2):
+def haversine_km(lat1, lon1, lat2, lon2):
+    """Great-circle distance of two positions given in degrees."""
     dlat = F.radians(lat2 - lat1)
     dlon = F.radians(lon2 - lon1)
     a = (F.pow(F.sin(dlat / 2), 2)
@@ -91,7 +92,7 @@ def neighbour_pairs(centroids: DataFrame, radius_km: float) -> DataFrame:
     others = cells.select(F.col("mun_code").alias("b"), F.col("longitude").alias("b_lon"),
                           F.col("latitude").alias("b_lat"), "cy", "cx")
     pairs = probes.join(others, ["cy", "cx"]).where(F.col("a") != F.col("b"))
-    distance = _haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon"))
+    distance = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon"))
     return pairs.where(distance <= radius_km).select("a", "b", distance.alias("distance_km"))
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiostat.functions.text import fold_key
 from regiostat.plans.staging import CENSUS_YEAR, FORECAST_YEARS
+from regiostat.session import materialize
 
 #: Past years that a trend needs at least.
 LEAST_YEARS = 3
@@ -41,16 +42,15 @@ def crime_forecast(trend: DataFrame, populations: DataFrame) -> DataFrame:
                     .alias("expected_events")))
 
 
-def crime_rate_drivers(rates: DataFrame, indicator_readings: DataFrame, security: DataFrame
-                       ) -> DataFrame:
-    """How indicators and population density together explain the 2011 crime rates.
+def _scaled_features(rates: DataFrame, indicator_readings: DataFrame, security: DataFrame
+                     ) -> tuple[DataFrame, list, int]:
+    """Indicators, population density and crime rate of 2011 per municipality, standardised.
 
-    A ridge regression over municipalities on standardised values; a missing
-    value counts as the predictor's mean.  Spark sums the products of every two
-    predictors; the driver solves the equations, one per indicator.
+    Returns the values (``mun_code``, ``number`` of the feature, ``z``; missing
+    ones, which count as the mean, have no row), the features in order of their
+    numbers, and the number of municipalities.  The crime rate is the feature
+    without a name and comes first; features equal everywhere are left out.
     """
-    spark = rates.sparkSession
-    result = "predictor string, municipalities long, weight double, r_squared double"
     cases = rates.where((F.col("year") == CENSUS_YEAR) & F.col("rate_per_1000").isNotNull()) \
         .select("mun_code", F.col("rate_per_1000").alias("value"))
     total = cases.count()
@@ -62,7 +62,6 @@ def crime_rate_drivers(rates: DataFrame, indicator_readings: DataFrame, security
                 .select("predictor", "mun_code", "value"))
     densities = security.where(F.col("year") == CENSUS_YEAR).select(
         F.lit("population density").alias("predictor"), "mun_code", F.col("density").alias("value"))
-    # The target is the one without a name.
     values = (readings.union(densities).join(cases.select("mun_code"), "mun_code", "left_semi")
               .select("predictor", "mun_code", "value")
               .union(cases.select(F.lit(None).cast("string"), "mun_code", "value"))
@@ -72,13 +71,27 @@ def crime_rate_drivers(rates: DataFrame, indicator_readings: DataFrame, security
         F.sqrt(F.var_pop("value") * F.count(F.lit(1)) / F.lit(max(total, 1))).alias("deviation"),
         F.min("value").alias("low"), F.max("value").alias("high")).where("low < high").collect()
     spread.sort(key=lambda r: (r["predictor"] is not None, r["predictor"]))
-    if len(spread) < 2 or spread[0]["predictor"] is not None:
-        return spark.createDataFrame([], result)
-    scales = spark.createDataFrame(
+    scales = rates.sparkSession.createDataFrame(
         [(i, r["predictor"], r["mean"], r["deviation"]) for i, r in enumerate(spread)],
         "number int, name string, mean double, deviation double")
     scaled = values.join(F.broadcast(scales), F.col("predictor").eqNullSafe(F.col("name"))).select(
         "mun_code", "number", ((F.col("value") - F.col("mean")) / F.col("deviation")).alias("z"))
+    return scaled, spread, total
+
+
+def crime_rate_drivers(rates: DataFrame, indicator_readings: DataFrame, security: DataFrame
+                       ) -> DataFrame:
+    """How indicators and population density together explain the 2011 crime rates.
+
+    A ridge regression over municipalities on standardised values; a missing
+    value counts as the predictor's mean.  Spark sums the products of every two
+    predictors; the driver solves the equations, one per indicator.
+    """
+    spark = rates.sparkSession
+    result = "predictor string, municipalities long, weight double, r_squared double"
+    scaled, spread, total = _scaled_features(rates, indicator_readings, security)
+    if len(spread) < 2 or spread[0]["predictor"] is not None:
+        return spark.createDataFrame([], result)
     other = scaled.select("mun_code", F.col("number").alias("other"), F.col("z").alias("y"))
     products = np.zeros((len(spread), len(spread)))
     for r in (scaled.join(other, "mun_code").groupBy("number", "other")
@@ -89,3 +102,64 @@ def crime_rate_drivers(rates: DataFrame, indicator_readings: DataFrame, security
     explained = float(2 * weights @ target - weights @ among @ weights)
     return spark.createDataFrame([(r["predictor"], r["n"], float(w), explained)
                                   for r, w in zip(spread[1:], weights)], result)
+
+
+def similar_municipalities(rates: DataFrame, indicator_readings: DataFrame, security: DataFrame,
+                           peers: int = 5) -> DataFrame:
+    """Each municipality's 2011 crime rate beside the mean of the municipalities most like it.
+
+    Likeness is the distance of their standardised indicators and population
+    density.  Every municipality is compared with all others inside tasks that
+    hold the features of all of them: one row per municipality of a country.
+    """
+    scaled, spread, _ = _scaled_features(rates, indicator_readings, security)
+    cases = rates.where((F.col("year") == CENSUS_YEAR) & F.col("rate_per_1000").isNotNull()) \
+        .select("mun_code", "rate_per_1000")
+    named = [i for i, r in enumerate(spread) if r["predictor"] is not None]
+    features = (scaled.where(F.col("number").isin(named)).groupBy("mun_code")
+                .agg(F.map_from_entries(F.collect_list(F.struct("number", "z"))).alias("z")))
+    rows = materialize(cases.join(features, "mun_code", "left").select(
+        "mun_code", "rate_per_1000", F.array(*[
+            F.coalesce(F.try_element_at("z", F.lit(i)), F.lit(0.0)) for i in named],
+            F.lit(0.0)).alias("place")), "municipality-features")
+    every = rows.toPandas().sort_values("mun_code", ignore_index=True)
+    codes, known = every["mun_code"].tolist(), every["rate_per_1000"].to_numpy()
+    places = np.stack(every["place"]) if len(every) else np.zeros((0, 1))
+
+    def compare(batches):
+        for batch in batches:
+            found = []
+            for code, place in zip(batch["mun_code"], batch["place"]):
+                gap = np.sqrt(((places - place) ** 2).sum(axis=1))
+                nearest = [i for i in np.argsort(gap, kind="stable") if codes[i] != code][:peers]
+                found.append(([codes[i] for i in nearest],
+                              float(known[nearest].mean()) if nearest else None))
+            out = batch[["mun_code", "rate_per_1000"]].copy()
+            out["peers"], out["peer_rate"] = [f[0] for f in found], [f[1] for f in found]
+            yield out
+
+    return rows.mapInPandas(compare, "mun_code string, rate_per_1000 double, peers array<string>, "
+                                     "peer_rate double") \
+        .withColumn("difference", F.col("rate_per_1000") - F.col("peer_rate"))
+
+
+def police_staffing_plan(forecast: DataFrame, security: DataFrame) -> DataFrame:
+    """Today's officers spread over municipalities in proportion to the crime expected there.
+
+    Shares are rounded down; who is left over goes to the largest fractions,
+    so that every year's plan has as many officers as there are.
+    """
+    expected = (forecast.where(F.col("expected_events").isNotNull()).groupBy("mun_code", "year")
+                .agg(F.sum("expected_events").alias("expected_events")))
+    staffed = expected.join(security.select("mun_code", "year", "headcount"), ["mun_code", "year"],
+                            "left")
+    year = Window.partitionBy("year")
+    officers, events = F.sum("headcount").over(year), F.sum("expected_events").over(year)
+    shared = staffed.withColumn("share", F.when(events > 0, officers * F.col("expected_events") / events)) \
+        .withColumn("officers", officers).withColumn("whole", F.floor("share"))
+    left = F.col("officers") - F.sum("whole").over(year)
+    place = F.row_number().over(year.orderBy(F.desc(F.col("share") - F.col("whole")), "mun_code"))
+    planned = F.col("whole") + (F.col("place") <= F.col("left")).cast("long")
+    return (shared.withColumns({"left": left, "place": place}).withColumn("planned", planned)
+            .select("mun_code", "year", "expected_events", "headcount", "planned",
+                    (F.col("planned") - F.col("headcount")).alias("change")))

@@ -7,13 +7,18 @@ only then summed over the places the post serves.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiostat.functions.numeric import NUMBER_PATTERN, exact_sum, headcount_number, ratio_or_null
 from regiostat.functions.text import code_prefix, trimmed
 from regiostat.operators.graph import propagate_min_label
+from regiostat.plans.geospatial import EARTH_RADIUS_KM, haversine_km
 from regiostat.plans.population import parish_area, parish_year_population
+from regiostat.session import materialize
 
 HEADCOUNT_KINDS = ("null", "blank", "number", "invalid")
 
@@ -123,3 +128,48 @@ def post_service_areas(police_staffing: DataFrame) -> DataFrame:
     named = tagged.where(F.col("component").isNotNull()).join(sizes, "component") \
         .select("node_type", F.col("code").alias("node"), "component", "parishes", "posts")
     return named.unionByName(alone)
+
+
+def positions(table: DataFrame, key: str) -> DataFrame:
+    """Distinct valid positions of each ``key``: latitude and longitude in degrees."""
+    return (table.where(F.col(key).isNotNull() & F.col("latitude").between(-90, 90)
+                        & F.col("longitude").between(-180, 180))
+            .select(key, "latitude", "longitude").distinct())
+
+
+def nearest_police_post(parish_locations: DataFrame, police_staffing: DataFrame) -> DataFrame:
+    """Per parish: the nearest post, its distance, and that of the nearest post serving the parish.
+
+    Each parish is compared with all posts inside tasks that hold the positions
+    of all of them: a few per post of a country.
+    """
+    code = trimmed("parish_code")
+    parishes = positions(parish_locations.withColumn("parish_code", code), "parish_code")
+    posts = materialize(positions(police_staffing, "post_code"), "post-positions")
+    every = posts.toPandas()
+    every = every.iloc[sorted(range(len(every)), key=lambda i: every["post_code"][i].encode())]
+    codes = every["post_code"].to_numpy()
+    lat, lon = (np.radians(every[c].to_numpy(float)) for c in ("latitude", "longitude"))
+
+    def search(batches):
+        for batch in batches:
+            found = []
+            for own_lat, own_lon in np.radians(batch[["latitude", "longitude"]].to_numpy(float)):
+                half = (np.sin((lat - own_lat) / 2) ** 2
+                        + np.cos(lat) * np.cos(own_lat) * np.sin((lon - own_lon) / 2) ** 2)
+                first = int(half.argmin()) if len(half) else None
+                found.append((None, None) if first is None else (
+                    codes[first], 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(half[first])))))
+            yield batch[["parish_code"]].assign(post=[f[0] for f in found], km=[f[1] for f in found])
+
+    nearest = (parishes.mapInPandas(search, "parish_code string, post string, km double")
+               .groupBy("parish_code").agg(F.min(F.struct("km", "post")).alias("nearest")))
+    own = (police_staffing.select(code.alias("parish_code"), "post_code").distinct()
+           .join(posts.toDF("post_code", "post_lat", "post_lon"), "post_code")
+           .join(parishes, "parish_code")
+           .groupBy("parish_code").agg(F.min(haversine_km(
+               F.col("latitude"), F.col("longitude"), F.col("post_lat"), F.col("post_lon")))
+               .alias("serving_km")))
+    return nearest.join(own, "parish_code", "left").select(
+        "parish_code", F.col("nearest.post").alias("nearest_post"),
+        F.col("nearest.km").alias("nearest_km"), "serving_km")

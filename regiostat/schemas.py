@@ -20,7 +20,7 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
-#: The eight raw inputs of the warehouse load, plus the exported sheet cells.
+#: The eight raw inputs of the warehouse load, plus parish positions and exported sheet cells.
 INPUT_SCHEMAS: dict[str, T.StructType] = {
     "crime_counts": _struct(("territory", STR), ("district", STR), ("municipality", STR),
                             ("year", DBL), ("events", DBL), ("crime_code", STR)),
@@ -37,6 +37,7 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
                                ("headcount", STR), ("longitude", DBL), ("latitude", DBL)),
     "land_parcels": _struct(("parish_code", STR), ("land_class", STR), ("area_km2", DBL),
                             ("area_ha", DBL), ("year", DBL), ("received_at", T.TimestampType())),
+    "parish_locations": _struct(("parish_code", STR), ("latitude", DBL), ("longitude", DBL)),
     "sheet_cells": _struct(("workbook", STR), ("sheet", STR), ("row_no", LONG), ("col_no", INT),
                            ("value", STR)),
 }
