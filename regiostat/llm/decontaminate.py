@@ -7,6 +7,8 @@ occurrence.  One pass of an Aho-Corasick automaton over a text finds all piece
 hits; around each, the item is aligned by Myers' bit-parallel edit distance,
 whose columns are Python integers and so may have any length.
 
+An item too short to allow for edits has to stand in the text word for word.
+
 Documents never move: the items are sent to them, in blocks of bounded size, so
 a benchmark of any size needs bounded memory.
 """
@@ -24,6 +26,8 @@ from regiostat.session import materialize
 
 #: Characters of benchmark text sent to the tasks at once (one longer item goes alone).
 BLOCK_CHARS = 4_000_000
+#: An item of one or two words needs as many characters.
+LEAST_CHARS = 20
 
 
 def normalise(text: str | None) -> str:
@@ -58,11 +62,18 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def _apart(text: str, at: int) -> bool:
+    """Whether no word goes on across a place in the text."""
+    return not 0 < at < len(text) or not (text[at - 1].isalnum() and text[at].isalnum())
+
+
 class Finder:
     """Finds the items of one block in texts."""
 
-    def __init__(self, items: list[tuple], error_rate: float):
-        self.items = [(key, text, int(len(text) * error_rate)) for key, text in items]
+    def __init__(self, items: list[tuple], error_rate: float, min_chars: int):
+        self.items = [(key, text, int(len(text) * error_rate) if len(text) >= min_chars else 0)
+                      for key, text in items]
+        self.whole_words = [len(text) < min_chars for _, text in items]
         self.automaton = ahocorasick.Automaton()
         at: dict[str, list] = {}
         for number, (_, text, edits) in enumerate(self.items):
@@ -79,6 +90,10 @@ class Finder:
         for last, (length, owners) in self.automaton.iter(text) if len(self.automaton) else ():
             for number, start in owners:
                 _, item, edits = self.items[number]
+                if self.whole_words[number]:
+                    if _apart(text, last + 1 - length) and _apart(text, last + 1):
+                        best.setdefault(number, (0, last + 1))
+                    continue
                 low = max(0, last + 1 - length - start - edits)
                 high = last + 1 - length - start + len(item) + edits
                 if (number, low, high) in searched or best.get(number, (1,))[0] == 0:
@@ -118,13 +133,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05
     item found in it: the document's id, the item's id, ``edits`` and ``end``
     (of the occurrence, in the normalised text), ``text_key`` (xxhash64 of the
     text).  Clean documents give no row.  Items under ``min_chars`` characters
-    (null and empty ones among them) say too little and are not sought; null
-    texts contain nothing.  Repeated items and repeated documents are reported
+    are sought without edits and as whole words.  Those of one or two words and
+    under :data:`LEAST_CHARS` characters (null and empty ones among them) could
+    stand in any text and are not sought; null texts contain nothing.  Repeated items and repeated documents are reported
     each time they occur.
     """
     items = materialize(benchmark.select(F.col(item_col).alias("key"), F.trim(F.regexp_replace(
-        F.lower(text_col), r"\s+", " ")).alias("text")).where(F.length("text") >= min_chars),
-        "benchmark")
+        F.lower(text_col), r"\s+", " ")).alias("text"))
+        .where((F.length("text") >= LEAST_CHARS) | (F.size(F.split("text", " ")) > 2)), "benchmark")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"),
                         text.alias("text"))
@@ -136,7 +152,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05
             [(key, normalise(item)) for key, item in block])
 
         def search(frames, sent=sent):
-            finder = Finder(sent.value, error_rate)
+            finder = Finder(sent.value, error_rate, min_chars)
             for frame in frames:
                 rows = [(i, key, edits, end, text_key) for i, text_key, text in
                         zip(frame["id"], frame["text_key"], frame["text"])

@@ -83,7 +83,7 @@ def test_a_quoted_later_piece_does_not_hide_an_item_at_the_start():
     changed = "x" + parts[0][1:] + "".join(parts[1:])
     # The sixth piece, quoted first, puts the start of its window before the text's.
     text = parts[5] + " " + changed
-    assert [key for key, *_ in decontaminate.Finder([("i", item)], 0.05).find(text)] == ["i"]
+    assert [key for key, *_ in decontaminate.Finder([("i", item)], 0.05, 50).find(text)] == ["i"]
 
 
 def test_items_are_found_up_to_their_edits(spark, monkeypatch):
@@ -110,3 +110,16 @@ def test_items_are_found_up_to_their_edits(spark, monkeypatch):
                 want[i, j] = edits
     assert got == want and len(want) > 12
     assert decontaminate.contaminated(docs, bench.limit(0)).count() == 0
+
+
+def test_short_items_are_found_word_for_word(spark):
+    question = "Who wrote Os Lusíadas?"
+    bench = spark.createDataFrame(
+        [(1, question), (2, "a b"), (3, "the cat sat"), (4, ""), (5, None), (6, "no")],
+        "item_id long, text string")
+    docs = spark.createDataFrame(
+        [(1, f"Quiz. {question.upper()}\nCamões."), (2, "Who wrote Os Lusiadas?"),
+         (3, "See the  cat sat."), (4, "the cat sats, breathe cat sat"), (5, "a b no"),
+         (6, "the cat sat")], "doc_id long, text string")
+    found = decontaminate.contaminated(docs, bench).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["edits"]) for r in found) == [(1, 1, 0), (3, 3, 0), (6, 3, 0)]
