@@ -1,12 +1,12 @@
 """Finding secrets in text: known forms, and tokens that look random.
 
 Known forms are assignments to names such as ``password``, cloud access keys and
-long hexadecimal runs.  Other tokens of at least 20 characters with a digit go
-through a battery of randomness tests over the alphabet that their characters
+long hexadecimal runs.  Other tokens of at least 20 characters that have a digit
+or nothing but letters go through a battery of randomness tests over the alphabet that their characters
 suggest: chi-squared for even use of the alphabet, runs above and below its
 middle, and serial correlation.  Fisher's method joins the three p-values.
 Random tokens have evenly spread p-values, ordinary ones small ones.  For each
-length class a histogram of the p-values gives the cutoff above which at most
+length class, tokens of letters apart, a histogram of the p-values gives the cutoff above which at most
 a share ``false_share`` of the reported tokens is expected to be ordinary:
 short tokens, which the tests tell apart badly, need a higher p-value.
 
@@ -30,12 +30,16 @@ KNOWN = [
     ("access", "AKIA", "(AKIA[A-Z0-9]+)", 1, 20),
     ("hex", "[0-9a-f]{24}", "([0-9a-f]+)", 1, 24),
 ]
-#: Whole tokens of 20 characters or more with a digit; only their starts are tried.
-_TOKEN = "((?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+)"
+#: Whole tokens of 20 characters or more, with a digit or of letters only; only their starts are tried.
+_TOKEN = ("((?<![A-Za-z0-9+/_=-])(?=[A-Za-z]++(?![0-9+/_=-])|[A-Za-z+/_=-]*+[0-9])"
+          "[A-Za-z0-9+/_=-]{20,}+)")
 #: Alphabets by the first pattern that a token matches.  Other tokens are taken as base 64.
 _ALPHABETS = [
     ("^[0-9a-f]+$", "0123456789abcdef"),
     ("^[0-9A-F]+$", "0123456789ABCDEF"),
+    ("^[a-z]+$", "abcdefghijklmnopqrstuvwxyz"),
+    ("^[A-Z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    ("^[A-Za-z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     ("^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     ("^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
 ]
@@ -125,7 +129,8 @@ def random_tokens(tokens: DataFrame, false_share: float) -> DataFrame:
     """
     tested = materialize(
         randomness(tokens.select("part").distinct(), "part").withColumns({
-            "class": F.floor(F.log2(F.length("part").cast("double")) * 2),
+            "class": F.struct(F.floor(F.log2(F.length("part").cast("double")) * 2).alias("length"),
+                              F.col("part").rlike("[0-9]").alias("digits")),
             "bin": F.least(F.lit(_BINS - 1), F.floor(F.col("p") * _BINS))}), "tested-tokens")
     counts = tested.groupBy("class", "bin").agg(F.count(F.lit(1)).alias("n"))
     above = F.sum("n").over(Window.partitionBy("class").orderBy(F.desc("bin")))
