@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat.plans import (
-    additions, clean_load, crime, freshness, geospatial, indicators, land, outlook, police, population, quality,
+    additions, clean_load, crime, freshness, geospatial, history, indicators, land, outlook, police, population, quality,
     sheets, warehouse,
 )
 from regiostat.plans.warehouse import Warehouse
@@ -36,6 +36,11 @@ def _warehouse(spark: SparkSession, base_dir: str, *needs: str) -> Warehouse:
     return Warehouse(Inputs(spark, base_dir)).prepare(*needs)
 
 
+def load_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The log of warehouse loads (``warehouse_versions``) or of input writes (``input_writes``)."""
+    return scan_table(spark, table_path(base_dir, name), LOG_SCHEMAS[name])
+
+
 # --- staging -----------------------------------------------------------------
 
 def population_long(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,9 +171,8 @@ def append_crime_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def warehouse_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per published version and input: its last change, and the tables a new load would change."""
-    return freshness.warehouse_freshness(*[
-        scan_table(spark, table_path(base_dir, name), LOG_SCHEMAS[name])
-        for name in ("warehouse_versions", "input_writes")])
+    return freshness.warehouse_freshness(load_log(spark, base_dir, "warehouse_versions"),
+                                         load_log(spark, base_dir, "input_writes"))
 
 
 # --- crime reports -----------------------------------------------------------
@@ -416,6 +420,12 @@ def concurrent_parcel_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.read_versioned(spark, root)
 
 
+def land_use_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land-use totals as each published warehouse version held them, where it added parcels."""
+    return history.land_use_history(Inputs(spark, base_dir).land_parcels,
+                                    load_log(spark, base_dir, "warehouse_versions"))
+
+
 def quarantine_land_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parcels that cannot be loaded, each with the first reason why.
 
@@ -504,22 +514,40 @@ def sheet_header_widths(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- streaming ---------------------------------------------------------------
 
+#: Session setting: the shared folder where the streaming jobs keep results and progress.
+STREAMS_SETTING = "spark.regiostat.streams.dir"
+
+
+def _parcel_source(spark: SparkSession, base_dir: str, job: str) -> dict[str, str | None]:
+    """Where a streaming job reads parcels, and keeps its results and progress.
+
+    With :data:`STREAMS_SETTING` set, a job called again on the same table goes on
+    where it stopped and reads new files only.  Without it, every call starts anew.
+    """
+    path = table_path(base_dir, "land_parcels")
+    folder, name = stream_location(spark, path)
+    kept = spark.conf.get(STREAMS_SETTING, None)
+    own = f"{kept.rstrip('/')}/{job}/{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}" if kept else None
+    return {"source": folder, "file_glob": name, "sink": own and f"{own}/result",
+            "checkpoint": own and f"{own}/progress"}
+
+
 def streaming_land_use_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running parcel totals per parish, class and year, computed as a stream."""
-    folder, name = stream_location(spark, table_path(base_dir, "land_parcels"))
-    return parcels_stream.streaming_land_use_totals(spark, folder, file_glob=name)
+    return parcels_stream.streaming_land_use_totals(
+        spark, **_parcel_source(spark, base_dir, "land-use-totals"))
 
 
 def daily_parcel_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parcel arrivals, area and late arrivals per UTC day, computed as a stream."""
-    folder, name = stream_location(spark, table_path(base_dir, "land_parcels"))
-    return parcels_stream.daily_parcel_arrivals(spark, folder, file_glob=name)
+    return parcels_stream.daily_parcel_arrivals(
+        spark, **_parcel_source(spark, base_dir, "daily-arrivals"))
 
 
 def deduplicated_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct parcel row once, from the arriving stream."""
-    folder, name = stream_location(spark, table_path(base_dir, "land_parcels"))
-    return parcels_stream.deduplicated_parcels(spark, folder, file_glob=name)
+    return parcels_stream.deduplicated_parcels(
+        spark, **_parcel_source(spark, base_dir, "distinct-parcels"))
 
 
 def merge_parcel_batches(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from regiostat.functions.numeric import is_number_text
 from regiostat.functions.text import trimmed
 from regiostat.operators.relational import conform_types
 from regiostat.plans import facts
-from regiostat.plans.warehouse import Warehouse, publish
+from regiostat.plans.warehouse import DEPENDS, Warehouse, publish, published_tables
 from regiostat.schemas import PRIMARY_KEYS, WAREHOUSE_SCHEMAS, text_columns, warehouse_width
 from regiostat.session import materialize
 from regiostat.sources.tables import Inputs
@@ -70,17 +71,20 @@ def judged_rows(name: str, rows: DataFrame) -> DataFrame:
         .withColumn("reason", F.coalesce("reason", "repeated")).drop("repeated")
 
 
-def publish_clean(spark: SparkSession, input_dir: str, root: str) -> DataFrame:
-    """Publish the dimensions and all sound fact rows; return what was set aside, by key and reason.
+def _members_path(path: str) -> str:
+    """Where the members of a dimension stored at ``path`` are kept with their whole text.
 
-    The tables, and the rows set aside as table ``quarantine``, become readable
-    together by one record under ``root``.  If the load fails before that,
-    the version published last stays the newest.
+    Facts find their members by names that may be longer than the published columns.
     """
-    version = uuid.uuid4().hex
-    folder = f"{root}/versions/{version}"
-    w = Warehouse(Inputs(spark, input_dir)).prepare(
-        *DIMENSIONS, *[f for f in FACTS if f != "fact_security"], "population_long")
+    folder, name = path.rsplit("/", 1)
+    return f"{folder}/members/{name}"
+
+
+def _write_tables(w: Warehouse, names: list[str], folder: str
+                  ) -> tuple[dict[str, str], list[DataFrame]]:
+    """Write tables to ``folder``; returns their paths and the fact rows to set aside."""
+    others = [n for n in names if n != "fact_security"]
+    w.prepare(*others, *(DEPENDS["fact_security"] if "fact_security" in names else ()))
 
     def write(name: str) -> tuple[str, DataFrame | None]:
         path, schema, aside = f"{folder}/{name}", WAREHOUSE_SCHEMAS[name], None
@@ -97,20 +101,60 @@ def publish_clean(spark: SparkSession, input_dir: str, root: str) -> DataFrame:
                 *[F.col(k).cast("int").alias(f"key_{i}") for i, k in enumerate(keys, 1)],
                 "reason", values.alias("measures"))
             rows = judged.where("reason is null")
+        else:
+            rows.write.parquet(_members_path(path))
         conform_types(cut_to_width(rows.select(*schema.fieldNames())), schema).write.parquet(path)
         return path, aside
 
-    names = (*DIMENSIONS, *FACTS)
     with ThreadPoolExecutor(max_workers=8) as pool:
         written = dict(zip(names, pool.map(write, names)))
+    return ({name: path for name, (path, _) in written.items()},
+            [aside for _, aside in written.values() if aside is not None])
+
+
+def publish_clean(spark: SparkSession, input_dir: str, root: str) -> DataFrame:
+    """Publish the dimensions and all sound fact rows; return what was set aside, by key and reason.
+
+    The tables, and the rows set aside as table ``quarantine``, become readable
+    together by one record under ``root``.  If the load fails before that,
+    the version published last stays the newest.
+    """
+    version = uuid.uuid4().hex
+    folder = f"{root}/versions/{version}"
+    paths, aside = _write_tables(Warehouse(Inputs(spark, input_dir)), [*DIMENSIONS, *FACTS], folder)
     quarantine = f"{folder}/quarantine"
-    parts = [aside for _, aside in written.values() if aside is not None]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.union(part)
-    union.write.parquet(quarantine)
-    publish(spark, root, version, {n: path for n, (path, _) in written.items()}
-            | {"quarantine": quarantine}, [])
+    reduce(DataFrame.union, aside).write.parquet(quarantine)
+    publish(spark, root, version, paths | {"quarantine": quarantine}, [])
     return (spark.read.parquet(quarantine)
             .groupBy("table_name", "key_1", "key_2", "key_3", "reason")
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def refresh_changed(spark: SparkSession, input_dir: str, root: str, changed: set[str]) -> DataFrame:
+    """Build the ``changed`` tables anew and publish them with the others as they are stored.
+
+    The new version names the files of the tables taken over, so these are
+    neither built nor copied; rows set aside are kept or replaced with their
+    table.  Without a published version every table is built.  If the refresh
+    fails, the version published last stays the newest.  Returns for each table
+    whether it was rebuilt, and its rows.
+    """
+    stored = published_tables(spark, root) or {}
+    names = [*DIMENSIONS, *FACTS]
+    kept = {n: stored[n] for n in names if n in stored and n not in changed}
+    version = uuid.uuid4().hex
+    folder = f"{root}/versions/{version}"
+    w = Warehouse(Inputs(spark, input_dir), source=lambda name: (
+        spark.read.parquet(_members_path(kept[name])) if name in kept and name in DIMENSIONS else None))
+    built, aside = _write_tables(w, [n for n in names if n not in kept], folder)
+    paths = kept | built
+    if "quarantine" in stored:
+        before = spark.read.parquet(stored["quarantine"])
+        aside.append(before.where(F.col("table_name").isin(*kept)))
+    quarantine = f"{folder}/quarantine"
+    reduce(DataFrame.union, aside).write.parquet(quarantine)
+    publish(spark, root, version, paths | {"quarantine": quarantine}, [])
+    return reduce(DataFrame.union, [
+        spark.read.parquet(paths[n]).agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(n).alias("table_name"), F.lit(n in built).alias("rebuilt"), "rows")
+        for n in names])

@@ -63,3 +63,13 @@ def warehouse_freshness(versions: DataFrame, writes: DataFrame) -> DataFrame:
     return rows.select("version", "input_table", "last_changed", since.alias("changed_since"),
                        F.when(since, tables[F.col("input_table")])
                        .otherwise(F.array().cast("array<string>")).alias("tables_to_change"))
+
+
+def tables_to_refresh(versions: DataFrame, writes: DataFrame) -> set[str]:
+    """Tables whose inputs changed since the newest published load; all if there is none."""
+    stored = (versions.where(F.col("published_at").isNotNull())
+              .orderBy(F.desc("started_at"), F.desc("version")).limit(1))
+    if stored.isEmpty():
+        return set(TABLES)
+    changed = warehouse_freshness(stored, writes).select(F.explode("tables_to_change")).distinct()
+    return {r[0] for r in changed.collect()}  # at most one row per warehouse table

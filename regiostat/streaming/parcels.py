@@ -15,7 +15,6 @@ in effect without deleting anything.  Deduplication emits plain rows in
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from regiostat.functions.text import fold_key, trimmed
 from regiostat.plans.land import is_late
 from regiostat.schemas import INPUT_SCHEMAS
 from regiostat.session import new_scratch_path
+from regiostat.sources.tables import read_or_empty
 
 PARCEL_KEYS = ["parish_code", "land_class_key", "year"]
 
@@ -86,10 +86,7 @@ def read_update_sink(spark: SparkSession, sink: str, keys: list[str], values: li
 
     A sink that no batch has written to yet is an empty result.
     """
-    try:
-        rows = spark.read.schema(f"{schema}, batch_id long").parquet(sink)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    rows = read_or_empty(spark, sink, f"{schema}, batch_id long")
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return rows.groupBy(*keys).agg(latest.alias("__v")).select(*keys, "__v.*")
 
