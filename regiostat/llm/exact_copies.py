@@ -1,30 +1,34 @@
 """Exact copies of texts, found through an extendible-hash index on shared files.
 
-The index holds one entry per distinct text: a 64-bit key, the text's SHA-256,
-how many rows have it and which of them stays.  A directory maps the leading
-bits of the key to buckets.  It doubles (looks at one more bit) where a bucket
-is overfull, so buckets are key ranges of bounded size whatever the data.  One
-task owns a bucket at a time: it reads its entries in key order and chains
-those whose keys collide.
-
-Entries are made by comparing bytes: rows are grouped by key and whole text.
-Spark does that within each reading task before it shuffles, so a text that
-fills a third of the table costs one row per task.  Only texts whose key occurs
-more than once take part; all others are known to be single from their keys.
+A directory maps the leading bits of a text's 64-bit key to buckets.  It doubles
+(looks at one more bit) where a bucket is overfull, so buckets are key ranges of
+bounded size whatever the data.  One task owns a bucket at a time: it compares
+the bytes of texts whose keys are equal and chains those that differ.  The index
+holds one entry per distinct text: its key and place in the chain, its SHA-256,
+how many rows have it and which of them stays.
+
+Only texts whose key occurs more than once are sent to the owners; all others
+are known to be single.  Tasks merge the equal texts of a batch before they send
+them, so a text that fills a third of the table costs a row per batch.
 """
 
 from __future__ import annotations
 
 import math
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from regiostat.llm.lookup import rows_with_keys
 from regiostat.session import materialize
 
 #: Entries in a bucket at most, unless all share one key.
 BUCKET_ENTRIES = 20_000
+#: Repeated keys sent to every executor at most, each with its bucket (20 bytes);
+#: with more, texts are joined to them by a shuffle.
+BROADCAST_KEYS = 1_000_000
 
 
 def with_buckets(entries: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
@@ -54,24 +58,43 @@ def with_buckets(entries: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFram
         depth += 1
 
 
-def build_index(rows: DataFrame, texts: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """Entries ``key, digest, link, rows, best``, written one bucket after the other.
+def _merged(batches):
+    """Equal texts of each batch as one row, with their number and the one that stays."""
+    whole = pc.ScalarAggregateOptions(skip_nulls=False, min_count=0)
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        order = pc.sort_indices(rows, [("id", "ascending"), ("row", "ascending")],
+                                null_placement="at_start")
+        found = rows.take(order).group_by(["depth", "prefix", "key", "text"], use_threads=False) \
+            .aggregate([("id", "last", whole), ("row", "last", whole), ("row", "count", None)])
+        yield from found.rename_columns(
+            [{"id_last": "id", "row_last": "row", "row_count": "rows"}.get(c, c)
+             for c in found.column_names]).select([*batch.schema.names, "rows"]).to_batches()
 
-    ``rows`` has ``key``, ``digest``, ``id`` and ``row`` (unique); ``texts``
-    the ``key`` and ``text`` of the same rows.  ``link`` is the entry's place in
-    the chain of its key, from 0; ``best`` the id and row that stay.
+
+def build_index(rows: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
+    """Entries ``key, link, digest, rows, best``, one per distinct text.
+
+    ``rows`` has ``key``, ``digest``, ``text``, ``id`` and ``row`` (unique), and
+    is read twice.  ``link`` is the entry's place in the chain of its key, from
+    0; ``best`` the id and row that stay.
     """
-    shared = rows.groupBy("key").count().where("count > 1").select("key")
-    compared = (rows_with_keys(texts, shared, "key").groupBy("key", "text").count()
-                .select("key", F.sha2("text", 256).alias("digest")))
-    found = (rows.groupBy("key", "digest")
-             .agg(F.count(F.lit(1)).alias("rows"), F.max(F.struct("id", "row")).alias("best")))
-    copied = found.join(compared, ["key", "digest"])
-    single = found.join(compared, ["key", "digest"], "left_anti")
-    entries = with_buckets(materialize(copied.unionByName(single), "index-entries"), capacity)
-    link = F.row_number().over(Window.partitionBy("depth", "prefix", "key").orderBy("digest")) - 1
-    owned = entries.repartition("depth", "prefix").withColumn("link", link)
-    return materialize(owned.sortWithinPartitions("depth", "prefix", "key", "link"), "copy-index")
+    keys = rows.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.min("digest").alias("digest"),
+                                   F.max(F.struct("id", "row")).alias("best"))
+    keys = with_buckets(materialize(keys, "index-keys"), capacity)
+    single = keys.where("rows = 1").select("key", F.lit(0).alias("link"), "digest", "rows", "best")
+    repeated = keys.where("rows > 1").select("depth", "prefix", "key")
+    if repeated.count() <= BROADCAST_KEYS:
+        repeated = F.broadcast(repeated)
+    sent = rows.join(repeated, "key").select("depth", "prefix", "key", "text", "id", "row")
+    merged = sent.mapInArrow(_merged, StructType([*sent.schema.fields, StructField("rows", LongType())]))
+    chain = Window.partitionBy("depth", "prefix", "key").orderBy("digest")
+    # Owners get whole buckets, so neither the comparison nor the chaining shuffles again.
+    chained = (merged.repartition("depth", "prefix").groupBy("depth", "prefix", "key", "text")
+               .agg(F.sum("rows").alias("rows"), F.max(F.struct("id", "row")).alias("best"))
+               .select("depth", "prefix", "key", F.sha2("text", 256).alias("digest"), "rows", "best")
+               .select("key", (F.row_number().over(chain) - 1).alias("link"), "digest", "rows", "best"))
+    return materialize(single.unionByName(chained), "copy-index")
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -88,9 +111,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     key = F.shiftleft(F.xxhash64(text), 64 - key_bits)
     rows = materialize(
         docs.select(F.col(id_col).alias("id"), key.alias("key"), F.sha2(text, 256).alias("digest"),
-                    F.monotonically_increasing_id().alias("row")), "copy-rows")
-    index = build_index(rows, docs.select(key.alias("key"), text.alias("text")), capacity)
-    return (rows.join(index.select("key", "digest", "rows", "best"), ["key", "digest"])
+                    text.alias("text"), F.monotonically_increasing_id().alias("row")), "copy-rows")
+    index = build_index(rows, capacity)
+    return (rows.drop("text").join(index, ["key", "digest"])
             .select(F.col("id").alias(id_col), F.col("best.id").alias("keep_id"),
                     F.col("rows").alias("group_size"),
                     (F.col("row") == F.col("best.row")).alias("kept"),

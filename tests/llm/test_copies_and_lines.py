@@ -31,6 +31,19 @@ def test_copies_with_long_and_short_keys(spark):
     assert exact_copies.exact_copies(docs.limit(0)).count() == 0
 
 
+def test_the_index_chains_texts_that_share_a_key(spark, monkeypatch):
+    rows = [(7, "x", 1), (7, "y", 2), (7, "x", 3), (7, "x", None), (-9, "z", 4)]
+    texts = spark.createDataFrame(rows, "key long, text string, id int").select(
+        "*", F.sha2("text", 256).alias("digest"), F.monotonically_increasing_id().alias("row"))
+    for most in (exact_copies.BROADCAST_KEYS, 0):
+        monkeypatch.setattr(exact_copies, "BROADCAST_KEYS", most)
+        got = exact_copies.build_index(texts.repartition(3), capacity=1).collect()
+        assert {(r["key"], r["digest"][:4], r["rows"], r["best"]["id"]) for r in got} == {
+            (k, hashlib.sha256(t.encode()).hexdigest()[:4], n, best)
+            for k, t, n, best in [(7, "x", 3, 3), (7, "y", 1, 2), (-9, "z", 1, 4)]}
+        assert sorted((r["key"], r["link"]) for r in got) == [(-9, 0), (7, 0), (7, 1)]
+
+
 def test_buckets_double_until_none_is_overfull(spark):
     keys = spark.range(3000).select(F.when(F.col("id") < 1000, F.lit(7).cast("long"))
                                     .otherwise(F.shiftright(F.xxhash64("id"), 6)).alias("key"))
