@@ -14,7 +14,8 @@ of them; both are bounded whatever the corpus.  All other pairs, and the counts
 rare words, are dealt to buckets together with the texts that ask for them.  The
 number of buckets grows with the corpus.  A pair with a common second word is dealt
 by the pair, one with a rare second word by that word, whose count is then the sum
-over its pairs.
+over its pairs.  A block of texts asks once for a pair that it repeats, and keeps to
+itself which of its texts hold it, so the most frequent pair fills no bucket.
 
 Words and pairs are told apart by 64-bit hashes.
 """
@@ -22,6 +23,7 @@ Words and pairs are told apart by 64-bit hashes.
 from __future__ import annotations
 
 import math
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +47,8 @@ BUCKET_TOKENS = 2_000_000
 _COUNT_AT_ONCE = 4_000_000
 _PAIRS_AT_ONCE = 2_000_000
 _ASK_AT_ONCE = 1_000_000
+#: A pair that occurs so often in the texts asked about at once is asked for once.
+_OFTEN = 8
 #: Places, from the end, of rare words and of a text's end behind the common words.
 _RARE, _END = -2, -1
 
@@ -262,16 +266,46 @@ def _count_pairs(batches, model: Automaton, kind: pa.Schema):
         yield counted()
 
 
+def _asks_once(keys: np.ndarray, rows: np.ndarray, rare: np.ndarray, free: int
+               ) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs to ask for, when each frequent one is asked for once.
+
+    The pair asked for gets a row number of its own, from ``free`` on (set in
+    ``rows``).  Also returned: the texts' rows that hold a frequent pair, above
+    the row number that the pair got.
+    """
+    plain = np.flatnonzero(~rare)
+    _, first, which, n = np.unique(keys[plain], return_index=True, return_inverse=True,
+                                   return_counts=True)
+    frequent = n >= _OFTEN
+    number = (free + np.cumsum(frequent) - 1).astype(np.int32)
+    held = frequent[which]
+    often = np.stack([rows[plain[held]], number[which[held]]])
+    asks = np.ones(len(keys), dtype=bool)
+    asks[plain[held]] = False
+    once = plain[first[frequent]]
+    asks[once], rows[once] = True, number[frequent]
+    return np.flatnonzero(asks), often
+
+
 def _ask(batches, model: Automaton, kind: pa.Schema):
     """Per text what the automaton knows, and the pairs and rare words that it doesn't."""
     unigrams = model.unigrams
-    held, size, block = [], 0, 0
+    held, size, block, last = [], 0, 0, 0
 
     def asked():
         keys, rows, rare, words, buckets = map(np.concatenate, zip(*held))
-        made = _dealt(buckets, keys, {"rows": rows, "rare": rare}, rare, words, kind)
-        return made.set_column(kind.get_field_index("block"), kind.field("block"),
-                               pa.array(np.full(len(made), block)))
+        rows = (rows - block).astype(np.int32)
+        asks, often = _asks_once(keys, rows, rare, last - block + 1)
+        made = _dealt(buckets[asks], keys[asks], {"rows": rows[asks], "rare": rare[asks]},
+                      rare[asks], words[asks], kind)
+        yield made.set_column(kind.get_field_index("block"), kind.field("block"),
+                              pa.array(np.full(len(made), block)))
+        if often.size:
+            made = {"bucket": [block % model.buckets], "block": [block],
+                    "often": [zlib.compress(often.tobytes(), 1)]}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(made.get(f.name, [None]), f.type) for f in kind], schema=kind)
 
     for batch in batches:
         for first, data, offsets in text_blocks(batch.column("text")):
@@ -291,7 +325,7 @@ def _ask(batches, model: Automaton, kind: pa.Schema):
             base = np.where(here, unigrams.log_plus_one(n), 0)
             rows = batch.slice(first, texts)
             row = rows.column("row").to_numpy()
-            block = block if held else row[0]
+            block, last = int(block if held else row[0]), int(row[-1])
             made = {"bucket": pa.array(row % model.buckets), "row": rows.column("row"),
                     "block": pa.array(np.full(texts, block)),
                     "id": rows.column("id"), "n_tokens": pa.array(np.diff(at) + 1),
@@ -306,10 +340,10 @@ def _ask(batches, model: Automaton, kind: pa.Schema):
                          pairs.buckets(model.buckets)))
             size += len(pairs.keys)
             if size >= _ASK_AT_ONCE:
-                yield asked()
+                yield from asked()
                 held, size = [], 0
     if size:
-        yield asked()
+        yield from asked()
 
 
 def _hashes(group: pa.Table, column: str) -> np.ndarray:
@@ -329,7 +363,7 @@ def _answer(group: pa.Table, model: Automaton, kind: pa.Schema) -> pa.Table:
     unigrams = model.unigrams
     known = group.filter(pc.is_valid(group["n"]))
     asked = group.filter(pc.is_valid(group["rows"]))
-    texts = group.filter(pc.is_valid(group["row"])).select(kind.names).cast(kind)
+    texts = group.filter(pc.is_null(group["keys"])).select(kind.names).cast(kind)
     if not len(asked):
         return texts
 
@@ -343,7 +377,10 @@ def _answer(group: pa.Table, model: Automaton, kind: pa.Schema) -> pa.Table:
     keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
     adds = unigrams.log_pair(np.bincount(which, weights=n, minlength=len(keys)), of[first])
 
-    rows, is_rare = _unpacked(asked, "rows", np.int64), _unpacked(asked, "rare", np.bool_)
+    # Rows are numbered within their block; each record asks for one block.
+    record = np.repeat(np.arange(len(asked)), pc.binary_length(asked["keys"]).to_numpy() // 8)
+    rows = record << 32 | _unpacked(asked, "rows", np.int32)
+    is_rare = _unpacked(asked, "rare", np.bool_)
     at, there = _places(keys, _hashes(asked, "keys"))
     score = np.zeros(len(rows))
     score[there] = adds[at[there]]
@@ -356,12 +393,12 @@ def _answer(group: pa.Table, model: Automaton, kind: pa.Schema) -> pa.Table:
     sums = np.stack([np.bincount(rare_at[alone > 0], minlength=len(rows)),
                      np.bincount(rare_at, weights=unigrams.log_plus_one(alone), minlength=len(rows)),
                      np.bincount(which, weights=score, minlength=len(rows))])
-    blocks = np.unique(asked["block"].to_numpy())
-    cuts = [*np.searchsorted(rows, blocks), len(rows)]
-    made = {"block": blocks, "sums": [np.vstack([rows[a:b] - block, sums[:, a:b]]).tobytes()
-                                      for block, a, b in zip(blocks, cuts, cuts[1:])]}
+    cuts = np.searchsorted(rows, np.arange(len(asked) + 1) << 32)
+    rows &= 2 ** 32 - 1
+    made = {"block": asked["block"].to_numpy(),
+            "sums": [np.vstack([rows[a:b], sums[:, a:b]]).tobytes() for a, b in zip(cuts, cuts[1:])]}
     return pa.concat_tables([texts, pa.Table.from_arrays(
-        [pa.array(made[f.name], f.type) if f.name in made else pa.nulls(len(blocks), f.type)
+        [pa.array(made[f.name], f.type) if f.name in made else pa.nulls(len(asked), f.type)
          for f in kind], schema=kind)])
 
 
@@ -369,10 +406,13 @@ def _total(group: pa.Table, kind: pa.Schema) -> pa.Table:
     """The texts of a block with all that the buckets add to them."""
     texts = group.filter(pc.is_valid(group["row"]))
     at = texts["row"].to_numpy() - texts["block"].to_numpy()
-    sums = np.zeros((3, at.max() + 1))
-    for x in group["sums"].drop_null():
-        added = np.frombuffer(x.as_buffer()).reshape(4, -1)
+    answers = [np.frombuffer(x.as_buffer()).reshape(4, -1) for x in group["sums"].drop_null()]
+    sums = np.zeros((3, 1 + int(max([at.max(), *(x[0].max() for x in answers)]))))
+    for added in answers:
         sums[:, added[0].astype(np.int64)] += added[1:]
+    for x in group["often"].drop_null():
+        rows, pairs = np.frombuffer(zlib.decompress(x.as_buffer()), np.int32).reshape(2, -1)
+        sums[2] += np.bincount(rows, weights=sums[2, pairs], minlength=sums.shape[1])
     for name, more in zip(("n_known", "base", "score"), sums[:, at]):
         texts = texts.set_column(texts.column_names.index(name), name,
                                  pa.array(texts[name].to_numpy() + more))
@@ -400,14 +440,16 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
     result = StructType([StructField("id", rows.schema["id"].dataType), StructField("n_tokens", LongType()), StructField("n_known", LongType()),
                          StructField("base", DoubleType()), StructField("score", DoubleType())])
     answer = StructType([StructField("block", LongType()), StructField("row", LongType()),
-                         *result.fields, StructField("sums", BinaryType())])
+                         *result.fields, StructField("sums", BinaryType()),
+                         StructField("often", BinaryType())])
     dealt = StructType([StructField("bucket", LongType()), *answer.fields,
                         *[StructField(c, BinaryType())
                           for c in ("keys", "n", "places", "rows", "rare", "words")]])
     result_kind, answer_kind, dealt_kind = map(to_arrow_schema, (result, answer, dealt))
     pairs = learned.mapInArrow(lambda x: _count_pairs(x, sent.value, dealt_kind), dealt)
     asked = rows.mapInArrow(lambda x: _ask(x, sent.value, dealt_kind), dealt)
-    parts = asked.unionByName(pairs).groupBy("bucket").applyInArrow(
+    # More partitions than buckets, so that few buckets share a task however many there are.
+    parts = asked.unionByName(pairs).repartition(2 * model.buckets, "bucket").groupBy("bucket").applyInArrow(
         lambda group: _answer(group, sent.value, answer_kind), answer)
     return parts.groupBy("block").applyInArrow(lambda group: _total(group, result_kind), result) \
         .select(F.col("id").alias(id_col), "n_tokens", "n_known",
