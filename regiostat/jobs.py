@@ -441,7 +441,7 @@ def quarantine_land_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
 def land_area_conservation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per survey year, parcel area against the area that reached the land-use fact."""
     w = _warehouse(spark, base_dir, "fact_land_use")
-    return land.land_area_conservation(w.inputs.land_parcels, w.fact_land_use, w.dim_year)
+    return land.land_area_conservation(w.parcel_totals, w.fact_land_use, w.dim_year)
 
 
 # --- data quality ------------------------------------------------------------

@@ -184,10 +184,13 @@ def write_parcel_split(land_parcels: DataFrame, population: DataFrame, target: s
             written.where("outcome = 'quarantine'").drop("outcome"))
 
 
-def land_area_conservation(land_parcels: DataFrame, fact_land_use: DataFrame,
+def land_area_conservation(parcel_totals: DataFrame, fact_land_use: DataFrame,
                            dim_year: DataFrame) -> DataFrame:
-    """Per parcel year: input km2, km2 that reached the fact with full keys, and the gap."""
-    inputs = land_parcels.groupBy("year").agg(
+    """Per parcel year: input km2, km2 that reached the fact with full keys, and the gap.
+
+    ``parcel_totals`` are the sums the fact was built from, which hold every parcel's area.
+    """
+    inputs = parcel_totals.groupBy(F.col("__year").alias("year")).agg(
         F.coalesce(F.sum("area_km2"), F.lit(0.0)).alias("input_km2"))
     loaded = (fact_land_use.where(F.col("parish_sk").isNotNull()
                                   & F.col("land_class_sk").isNotNull())
