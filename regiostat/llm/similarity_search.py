@@ -133,10 +133,11 @@ def _deal(points: DataFrame, tree: Tree, width: int, label: str) -> tuple[DataFr
             leaf = tree.nearest(rows)
             gap = np.linalg.norm(rows - tree.centres[leaf], axis=1)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(leaf.astype(np.int32)), pa.array(gap)],
+                [*batch.columns, pa.array(leaf), pa.array(gap)],
                 [*batch.schema.names, "leaf", "gap"])
 
-    dealt = materialize(points.mapInArrow(read, ", ".join([*kept, "leaf int", "gap double"]))
+    # Leaves are longs in every table: Spark would deal an int and a long to different tasks.
+    dealt = materialize(points.mapInArrow(read, ", ".join([*kept, "leaf long", "gap double"]))
                         .withColumn("point", F.monotonically_increasing_id()), label)
     leaves = np.stack([np.zeros(len(tree.centres)), np.full(len(tree.centres), -1.0)])
     for r in dealt.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.max("gap").alias("gap")).collect():

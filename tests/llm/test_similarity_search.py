@@ -49,6 +49,18 @@ def test_equals_every_product(spark, monkeypatch, block):
     assert found(spark, rows) == brute(rows, 5, 256.0)
 
 
+def test_queries_meet_all_rows_when_tasks_are_not_merged(spark, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK_ROWS", 20)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        rows = clustered(300, seed=2)
+        assert found(spark, rows) == brute(rows, 5, 256.0)
+    finally:
+        spark.conf.set(merging, before)
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 2.0]), (1, None), (2, [nan, 1.0]), (3, [inf, 1.0]), (5, [None, 1.0]),
