@@ -15,8 +15,8 @@ How candidates are found (universe partition and pigeonhole):
   ones if no fuzzy one matches, so every set leaves its ``E`` smallest exact
   segments out of the index: of the segments that match, the largest is among
   the ``E`` smallest of neither set.  Size is the number of elements that aren't
-  common, as far as a sample of the texts tells.  So what is indexed is a subset
-  of segments that a passage which many texts share doesn't fill.
+  common among all texts.  So what is indexed is a subset of segments that a
+  passage which many texts share doesn't fill.
 * :func:`allocate` picks the number of fuzzy and spare segments per band from
   the number of sets there, weighing index entries against chance matches.
 
@@ -37,7 +37,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -54,9 +54,11 @@ from regiostat.session import materialize
 BAND_RATIO = 1.45
 #: Sets of one bucket that a task compares with each other at most (twice).
 BUCKET_SETS = 4096
-#: Texts in the sample that tells which elements are common, about, and how many of them have
-#: such an element at least.  The sample decides what is left out of the index, never what is found.
-SAMPLE_TEXTS, COMMON_TEXTS = 10_000, 10
+#: An element is common if as many texts have it, and one text in :data:`COMMON_SHARE`.  This
+#: decides what is left out of the index, never what is found.
+COMMON_TEXTS, COMMON_SHARE = 10, 1000
+#: Counters that a task sends on at once, and that it has at most.
+_PART, _COUNTERS = 1 << 16, 1 << 23
 _SKETCH_BITS = 512
 _SHARERS, _SHARED = 20, 0.05
 #: Bytes of sets in a block when pairs are compared; a task holds two blocks.
@@ -190,32 +192,65 @@ def _profiles(texts: DataFrame, words: int) -> DataFrame:
                                   "text_key long, name long, size long, sketch array<long>")
 
 
-def _common_elements(texts: DataFrame, words: int, number: int) -> np.ndarray:
-    """Sorted shingles that many of the sampled texts have."""
-    def read(batches):
+def _counter(elements: np.ndarray, counters: int) -> np.ndarray:
+    """The counter of each element."""
+    return (mix(elements, seed=29) % np.uint64(counters)).astype(np.int64)
+
+
+def _common_elements(texts: DataFrame, words: int, number: int, elements: int) -> np.ndarray:
+    """For each counter, whether its shingles are common among all texts.
+
+    ``number`` texts have ``elements`` shingles in all.  Shingles share
+    counters; there are so many that chance alone fills one to a quarter of what
+    makes it common, however many texts there are (more, if they have over 2,000
+    words on average).
+    """
+    wanted = 4 * COMMON_SHARE * elements // max(number, 1)
+    counters = min(max(_PART, 1 << wanted.bit_length()), _COUNTERS)
+
+    def count(batches):
         seen: set[int] = set()
+        counts = np.zeros(counters, np.int32)
         for batch in batches:
             for _, sets, at, names in _named_sets(batch, words):
-                for name, a, b in zip(names.tolist(), at[:-1], at[1:]):
+                fresh = np.zeros(len(names), bool)
+                for i, name in enumerate(names.tolist()):
                     if name not in seen:
                         seen.add(name)
-                        yield pa.RecordBatch.from_arrays([pa.array(sets[a:b].view(np.int64))],
-                                                         ["element"])
-
-    sample = texts.where(F.pmod("text_key", F.lit(-(-number // SAMPLE_TEXTS) or 1)) == 0)
-    found = (sample.select("text").mapInArrow(read, "element long").groupBy("element")
-             .agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= COMMON_TEXTS)
-             .select("element").toArrow())
-    return np.sort(found.column("element").to_numpy().view(np.uint64))
+                        fresh[i] = True
+                np.add.at(counts, _counter(sets[np.repeat(fresh, np.diff(at))], counters), 1)
+        if seen:
+            for part in range(counters // _PART):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part]), pa.array([counts[part * _PART:(part + 1) * _PART].tobytes()])],
+                    ["part", "counts"])
+
+    def add(batches):
+        rows = ((part, counts) for batch in batches
+                for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")))
+        for part, same in groupby(rows, key=lambda row: row[0]):
+            total = np.zeros(_PART, np.int64)
+            for _, counts in same:
+                total += np.frombuffer(counts.as_py(), np.int32)
+            common = np.flatnonzero(total >= max(COMMON_TEXTS, number / COMMON_SHARE))
+            yield pa.RecordBatch.from_arrays([pa.array(common + part * _PART)], ["counter"])
+
+    found = (texts.select("text").mapInArrow(count, "part long, counts binary")
+             .repartition("part").sortWithinPartitions("part")
+             .mapInArrow(add, "counter long").toArrow())
+    common = np.zeros(counters, bool)
+    common[found.column("counter").to_numpy()] = True
+    return common
 
 
 def _index(texts: DataFrame, words: int, percent: int, edges: list[int], bands: dict[int, Band],
            common: np.ndarray) -> DataFrame:
     """Index entries ``(signature, name)``; copies read by one task are entered once."""
-    common = np.append(common, np.uint64(0))  # so that every search ends at an element
+    counters, packed = len(common), np.packbits(common)
 
     def read(batches):
         seen: set[int] = set()
+        common = np.unpackbits(packed).view(bool)
         for batch in batches:
             for _, sets, at, names in _named_sets(batch, words):
                 sizes = np.diff(at)
@@ -226,7 +261,7 @@ def _index(texts: DataFrame, words: int, percent: int, edges: list[int], bands:
                         fresh.append(i)
                 fresh = np.array(fresh, np.int64)
                 own = np.searchsorted(edges, sizes[fresh], side="right") - 1
-                many = common[np.searchsorted(common[:-1], sets)] == sets
+                many = common[_counter(sets, counters)]
                 # The larger partner of a set may lie in the next band.
                 partner = np.searchsorted(edges, 100 * sizes[fresh] // percent, side="right") - 1
                 for number in np.union1d(own, partner):
@@ -448,10 +483,12 @@ def _members(docs: DataFrame, words: int, percent: int, id_col: str, text_col: s
     edges = band_edges(percent, profiles.agg(F.max("size")).first()[0] or 1)
     # One row per band: their number is the logarithm of the longest text.
     number = sum((F.col("size") >= e).cast("int") for e in edges) - 1
-    counts = sets.groupBy(number.alias("band")).agg(F.count(F.lit(1)).alias("n")).collect()
+    counts = sets.groupBy(number.alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("elements")).collect()
     bands = {r["band"]: allocate(percent, edges[r["band"]], edges[r["band"] + 1] - 1, r["n"])
              for r in counts}
-    common = _common_elements(texts, words, sum(r["n"] for r in counts))
+    common = _common_elements(texts, words, sum(r["n"] for r in counts),
+                              sum(r["elements"] for r in counts))
     buckets = materialize(_buckets(_index(texts, words, percent, edges, bands, common)),
                           "set-buckets")
     sets = materialize(sets.dropDuplicates(["name"]), "sets")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from regiostat.llm import set_join
@@ -48,6 +49,16 @@ def test_buckets_searched_in_blocks_lose_no_link(spark, monkeypatch):
         brute.groups(texts, 3, 80)
 
 
+def test_every_text_counts_for_what_is_common(spark):
+    # 12 of 12,000 made-up texts share a shingle: just enough, if none is left out.
+    texts = [(f"shared passage {i}" if i % 1000 == 7 else f"text number {i}",) for i in range(12_000)]
+    df = spark.createDataFrame(texts, "text string").repartition(5)
+    common = set_join._common_elements(df.selectExpr("text", "xxhash64(text) text_key"), 2, 12_000, 24_000)
+    shingles = [set_join.shingle_sets(*next(set_join.text_blocks(pa.array([t])))[1:], 2)[0]
+                for t in ("shared passage", "text number", "passage 7", "number 8")]
+    assert [bool(common[set_join._counter(s, len(common))][0]) for s in shingles] == [True, True, False, False]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = "a b c d e f g h i j"
     rows = [(2, text, "x", 1), (1, text, "x", 1), (1, text, "x", 1), (None, text, "x", 1),
