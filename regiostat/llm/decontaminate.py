@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -147,18 +147,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05
     kinds = (f"id {texts.schema['id'].dataType.simpleString()}, "
              f"key {items.schema['key'].dataType.simpleString()}, edits int, end int, text_key long")
     found = docs.sparkSession.createDataFrame([], kinds)
+    key_type = items.select("key").limit(0).toArrow().schema.field("key").type
     for block in _blocks(items):
         sent = docs.sparkSession.sparkContext.broadcast(
             [(key, normalise(item)) for key, item in block])
 
-        def search(frames, sent=sent):
+        def search(batches, sent=sent):
             finder = Finder(sent.value, error_rate, min_chars)
-            for frame in frames:
-                rows = [(i, key, edits, end, text_key) for i, text_key, text in
-                        zip(frame["id"], frame["text_key"], frame["text"])
-                        for key, edits, end in finder.find(normalise(text))]
-                yield pd.DataFrame(rows, columns=["id", "key", "edits", "end", "text_key"])
-
-        found = found.union(texts.mapInPandas(search, kinds))
+            for batch in batches:
+                # One text at a time becomes a Python string, not the whole batch.
+                rows = [(i, key, edits, end) for i, text in enumerate(batch.column("text"))
+                        for key, edits, end in finder.find(normalise(text.as_py()))]
+                if rows:
+                    at, keys, edits, ends = zip(*rows)
+                    hits = batch.take(pa.array(at))
+                    yield pa.RecordBatch.from_arrays(
+                        [hits.column("id"), pa.array(keys, key_type), pa.array(edits, pa.int32()),
+                         pa.array(ends, pa.int32()), hits.column("text_key")],
+                        ["id", "key", "edits", "end", "text_key"])
+
+        found = found.union(texts.mapInArrow(search, kinds))
     return found.select(F.col("id").alias(id_col), F.col("key").alias(item_col), "edits", "end",
                         "text_key")

@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text handled at once; one longer text makes a block of its own.
-BLOCK_BYTES = 2_000_000
+#: Bytes of text handled at once; one longer text makes a block of its own.  A block needs about
+#: forty times its size in memory, in every Python worker.
+BLOCK_BYTES = 500_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
@@ -41,11 +42,14 @@ _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
 
 
 def _power(kind: str, n: int) -> np.ndarray:
-    if len(_powers[kind]) < n:
-        base = np.full(max(n, BLOCK_BYTES) + 1, _BASE if kind == "up" else _BASE_INVERSE)
-        base[0] = 1
-        _powers[kind] = np.multiply.accumulate(base)
-    return _powers[kind][:n]
+    if len(_powers[kind]) >= n:
+        return _powers[kind][:n]
+    base = np.full(max(n, BLOCK_BYTES + 1), _BASE if kind == "up" else _BASE_INVERSE)
+    base[0] = 1
+    made = np.multiply.accumulate(base)
+    if n <= BLOCK_BYTES + 1:  # those of one long text aren't kept
+        _powers[kind] = made
+    return made[:n]
 
 
 def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
