@@ -219,23 +219,24 @@ def _common_elements(texts: DataFrame, words: int, number: int, elements: int) -
                         seen.add(name)
                         fresh[i] = True
                 np.add.at(counts, _counter(sets[np.repeat(fresh, np.diff(at))], counters), 1)
-        if seen:
-            for part in range(counters // _PART):
+        for part, own in enumerate(counts.reshape(-1, _PART)):
+            filled = np.flatnonzero(own)
+            if len(filled):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([part]), pa.array([counts[part * _PART:(part + 1) * _PART].tobytes()])],
-                    ["part", "counts"])
+                    [pa.array([part]), pa.array([filled.astype(np.uint16).tobytes()]),
+                     pa.array([own[filled].tobytes()])], ["part", "filled", "counts"])
 
     def add(batches):
-        rows = ((part, counts) for batch in batches
-                for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")))
+        rows = (row for batch in batches for row in zip(
+            batch.column("part").to_pylist(), batch.column("filled"), batch.column("counts")))
         for part, same in groupby(rows, key=lambda row: row[0]):
             total = np.zeros(_PART, np.int64)
-            for _, counts in same:
-                total += np.frombuffer(counts.as_py(), np.int32)
+            for _, filled, counts in same:
+                total[np.frombuffer(filled.as_py(), np.uint16)] += np.frombuffer(counts.as_py(), np.int32)
             common = np.flatnonzero(total >= max(COMMON_TEXTS, number / COMMON_SHARE))
             yield pa.RecordBatch.from_arrays([pa.array(common + part * _PART)], ["counter"])
 
-    found = (texts.select("text").mapInArrow(count, "part long, counts binary")
+    found = (texts.select("text").mapInArrow(count, "part long, filled binary, counts binary")
              .repartition("part").sortWithinPartitions("part")
              .mapInArrow(add, "counter long").toArrow())
     common = np.zeros(counters, bool)
